@@ -2,7 +2,9 @@
 
 Upload fields are kept as VARIANT so that a value keeps the JSON type the meter
 sent (a battery of "92" stays a string, an explicit null stays a JSON null).
-These helpers classify such values and render them as text.
+These helpers classify such values and render them as text. Each helper is a
+small expression: it is applied to many fields at once and ends up inside
+generated code.
 """
 
 from __future__ import annotations
@@ -10,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _schema(v: Column) -> Column:
-    return F.schema_of_variant(v)
+# First word of schema_of_variant -> JSON type name; every other word is a number type.
+_TYPE_NAMES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
 
 def json_type(v: Column) -> Column:
@@ -20,70 +21,40 @@ def json_type(v: Column) -> Column:
 
     SQL NULL (an absent key) gives SQL NULL.
     """
-    s = _schema(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s == "VOID", "null")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    names = F.create_map(*[F.lit(x) for kv in _TYPE_NAMES.items() for x in kv])
+    word = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    return F.when(v.isNotNull(), F.coalesce(F.try_element_at(names, word), F.lit("number")))
+
+
+def _strip_fraction_zeros(text: Column) -> Column:
+    # '1772323522.339787000' -> '1772323522.339787', '15.000' -> '15'; the text always has a point.
+    return F.regexp_replace(text, r"\.?0+$", "")
 
 
-def plain_number_text(x: Column) -> Column:
-    """Shortest plain decimal text of a double (no exponent, no trailing zeros).
+def plain_number_text(x: Column, exact: Column | None = None) -> Column:
+    """Plain decimal text of a number, the shortest that reads back to the same value.
 
-    1.772323522339787E9 gives '1772323522.339787', 15.0 gives '15', 1.0E-7
-    gives '0.0000001'. NaN and infinities have no plain form and give NULL.
+    ``exact`` is the same number as DECIMAL(38, 12) when it is known exactly
+    (a JSON number kept as a decimal); otherwise the double is converted,
+    which keeps the digits of its shortest representation. Values that have
+    no exact plain form within 26 integer and 12 fraction digits (NaN,
+    infinities, 1e-30, 1e300) keep Spark's double text.
     """
-    s = x.cast("string")
-    pattern = r"^(-?)(\d+)(?:\.(\d*))?(?:E(-?\d+))?$"
-    sign = F.regexp_extract(s, pattern, 1)
-    int_part = F.regexp_extract(s, pattern, 2)
-    frac_part = F.regexp_extract(s, pattern, 3)
-    exp = F.coalesce(F.regexp_extract(s, pattern, 4).try_cast("int"), F.lit(0))
-    digits = F.concat(int_part, frac_part)
-    n = F.length(digits)
-    point = F.length(int_part) + exp
-    placed = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n)))
-    )
-    # Drop leading zeros of the integer part, then trailing zeros of the fraction.
-    trimmed = F.regexp_replace(placed, r"^0+(?=\d)", "")
-    trimmed = F.when(
-        trimmed.contains("."), F.regexp_replace(F.regexp_replace(trimmed, r"0+$", ""), r"\.$", "")
-    ).otherwise(trimmed)
-    finite = ~(F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(x.isNotNull() & finite, F.concat(F.when(trimmed == "0", F.lit("")).otherwise(sign), trimmed))
+    d = exact if exact is not None else x.try_cast("decimal(38,12)")
+    ok = d.isNotNull() & (d.cast("double") == x)
+    return F.when(ok, _strip_fraction_zeros(d.cast("string"))).otherwise(x.cast("string"))
 
 
-def json_text(v: Column) -> Column:
+def json_text(v: Column, t: Column | None = None) -> Column:
     """Text of a variant: a string's own text, any other value its compact JSON.
 
-    Numbers are written in plain decimal notation, the shortest that reads back
-    to the same number. SQL NULL and JSON null both give SQL NULL.
+    Numbers are written in plain decimal notation. SQL NULL and JSON null both
+    give SQL NULL. ``t`` is the value's ``json_type`` when already computed.
     """
-    t = json_type(v)
-    as_double = F.try_variant_get(v, "$", "double")
-    s = _schema(v)
-    number_text = F.when(
-        s.startswith("DECIMAL") | s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-        _decimal_text(F.try_variant_get(v, "$", "string")),
-    ).otherwise(F.coalesce(plain_number_text(as_double), F.to_json(v)))
+    t = json_type(v) if t is None else t
+    number = plain_number_text(F.try_variant_get(v, "$", "double"), F.try_variant_get(v, "$", "decimal(38,12)"))
     return (
-        F.when(t.isNull() | (t == "null"), F.lit(None).cast("string"))
-        .when(t == "string", F.variant_get(v, "$", "string"))
-        .when(t == "number", number_text)
-        .otherwise(F.to_json(v))
-    )
-
-
-def _decimal_text(s: Column) -> Column:
-    """Plain text of an exact decimal given as text, trailing fraction zeros removed."""
-    return F.when(s.contains("E") | s.contains("e"), s).otherwise(
-        F.when(s.contains("."), F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", "")).otherwise(s)
+        F.when(t == "string", F.variant_get(v, "$", "string"))
+        .when(t == "number", number)
+        .when(t != "null", F.to_json(v))
     )

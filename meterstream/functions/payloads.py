@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CHECK = "__meterstream_check"
@@ -25,29 +25,37 @@ _NONSTANDARD_LITERAL = r"[\[:,]\s*(\+INF|-INF|\+Infinity|[+-]NaN)\s*[,}\]]"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
-def parse_object(body: Column, keys: Iterable[str]) -> Column:
-    """Struct ``(accepted boolean, fields struct<key variant, ...>)`` for a body.
+def _nonstandard(body: Column) -> Column:
+    return F.when(
+        body.contains("INF") | body.contains("NaN") | body.contains("+Inf"),
+        body.rlike(_NONSTANDARD_LITERAL),
+    ).otherwise(F.lit(False))
+
 
-    ``accepted`` is never null. ``fields`` holds each requested key as a
-    VARIANT: SQL NULL when the key is absent, a JSON null variant when it is
-    present with null. Keys compare case-sensitively.
+def parse_object(df: DataFrame, body: Column, keys: Iterable[str]) -> DataFrame:
+    """``df`` plus ``accepted`` (boolean, never null) and ``fields`` for a body column.
+
+    ``fields`` is a struct holding each requested key as a VARIANT: SQL NULL
+    when the key is absent, a JSON null variant when it is present with null.
+    Keys compare case-sensitively. The body is parsed once per row.
     """
     keys = list(keys)
     tag = F.xxhash64(body)
     wrapped = F.concat(F.lit("["), body, F.lit(',{"' + _CHECK + '":'), tag.cast("string"), F.lit("}]"))
     element = ", ".join(f"`{k}`: variant" for k in keys) + f", `{_CHECK}`: bigint"
     parsed = F.from_json(wrapped, f"array<struct<{element}>>", _OPTIONS)
-    first = F.get(parsed, 0)
-    nonstandard = F.when(
-        body.contains("INF") | body.contains("NaN") | body.contains("+Inf"),
-        body.rlike(_NONSTANDARD_LITERAL),
-    ).otherwise(F.lit(False))
+    staged = with_struct_fields(
+        df, F.struct(parsed.alias("_parsed"), tag.alias("_tag"), _nonstandard(body).alias("_nonstandard"))
+    )
+    arr = F.col("_parsed")
+    first = F.get(arr, 0)
     accepted = F.coalesce(
-        (F.size(parsed) == 2) & (F.get(parsed, 1)[_CHECK] == tag) & first.isNotNull() & ~nonstandard,
+        (F.size(arr) == 2) & (F.get(arr, 1)[_CHECK] == F.col("_tag")) & first.isNotNull() & ~F.col("_nonstandard"),
         F.lit(False),
     )
-    fields = F.struct(*[F.when(accepted, first[k]).alias(k) for k in keys])
-    return F.struct(accepted.alias("accepted"), fields.alias("fields"))
+    staged = staged.withColumn("accepted", accepted)
+    fields = F.struct(*[F.when(F.col("accepted"), first[k]).alias(k) for k in keys])
+    return staged.withColumn("fields", fields).drop("_parsed", "_tag", "_nonstandard")
 
 
 def object_key_count(body: Column) -> Column:
@@ -73,8 +81,18 @@ def is_json(body: Column) -> Column:
     tag = F.xxhash64(body)
     wrapped = F.concat(F.lit("["), body, F.lit(',"'), tag.cast("string"), F.lit('"]'))
     parsed = F.from_json(wrapped, "array<string>", _OPTIONS)
-    nonstandard = F.when(
+    nonstandard = _nonstandard(body) | F.when(
         body.contains("INF") | body.contains("NaN") | body.contains("+Inf"),
-        body.rlike(_NONSTANDARD_LITERAL) | body.rlike(r"^\s*(\+INF|-INF|\+Infinity|[+-]NaN)\s*$"),
+        body.rlike(r"^\s*(\+INF|-INF|\+Infinity|[+-]NaN)\s*$"),
     ).otherwise(F.lit(False))
     return F.coalesce((F.size(parsed) == 2) & (F.get(parsed, 1) == tag.cast("string")) & ~nonstandard, F.lit(False))
+
+
+def with_struct_fields(df: DataFrame, struct: Column) -> DataFrame:
+    """``df`` plus the fields of ``struct`` as columns, the struct computed once per row.
+
+    The struct goes through a one-element generator. The optimizer never
+    inlines a generator's output into later projections, so a parse inside
+    ``struct`` is not repeated, or re-pruned, for each field read downstream.
+    """
+    return df.select("*", F.inline(F.array(struct)))

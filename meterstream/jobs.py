@@ -21,6 +21,7 @@ from meterstream.operators import readings as RD
 from meterstream.operators import receipts as R
 from meterstream.operators import reports
 from meterstream.operators import uploads as U
+from meterstream.operators.dedupe import RECORD_COLUMNS, REQUEST_COLUMNS, one_per_key
 from meterstream.operators.alert_log import log_posts
 from meterstream.operators.warehouse import WAREHOUSE_COLUMNS
 from meterstream.plans import alerts as A
@@ -45,9 +46,23 @@ def _records(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "stream_records")
 
 
-def _accepted(spark: SparkSession, tables: str) -> DataFrame:
-    """Parsed upload rows whose body is one JSON object (not yet deduplicated)."""
-    return U.parse_bodies(_uploads(spark, tables)).filter(F.col("accepted"))
+def _distinct_uploads(spark: SparkSession, tables: str) -> DataFrame:
+    return one_per_key(_uploads(spark, tables), *REQUEST_COLUMNS)
+
+
+def _distinct_records(spark: SparkSession, tables: str) -> DataFrame:
+    return one_per_key(_records(spark, tables), *RECORD_COLUMNS)
+
+
+def _accepted(spark: SparkSession, tables: str, distinct_first: bool = False) -> DataFrame:
+    """Parsed upload rows whose body is one JSON object.
+
+    With ``distinct_first`` the requests are deduplicated before parsing (for
+    outputs holding VARIANT values, which cannot be grouped); otherwise the
+    caller deduplicates its narrow output.
+    """
+    uploads = _distinct_uploads(spark, tables) if distinct_first else _uploads(spark, tables)
+    return U.parse_bodies(uploads).filter(F.col("accepted"))
 
 
 def _streamed(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -67,22 +82,22 @@ def read_keyed_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_stream_bytes(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's bytes as UTF-8 text, or valid=false when they are not UTF-8."""
-    return RD.decode(_records(spark, tables)).dropDuplicates(["sequence"])
+    return RD.decode(_records(spark, tables)).distinct()
 
 
 def parse_stream_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Each record parsed permissively into the nine-field typed reading struct."""
-    return RD.parse_readings(_records(spark, tables)).dropDuplicates(["sequence"])
+    return RD.parse_readings(_distinct_records(spark, tables))
 
 
 def parse_readings_text_timestamp(spark: SparkSession, tables: str) -> DataFrame:
     """Typed readings with the timestamp kept as text."""
-    return RD.readings_text_timestamp(_records(spark, tables)).dropDuplicates(["sequence"])
+    return RD.readings_text_timestamp(_distinct_records(spark, tables))
 
 
 def flatten_stream_records(spark: SparkSession, tables: str) -> DataFrame:
     """Typed readings as nine flat columns after the sequence."""
-    return RD.readings(_records(spark, tables)).dropDuplicates(["sequence"])
+    return RD.readings(_distinct_records(spark, tables))
 
 
 def filter_high_readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -147,30 +162,30 @@ def stream_redelivery_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_upload_bodies(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each body is one JSON object, its key count and its device_id's JSON type."""
-    return U.body_summary(U.parse_bodies(_uploads(spark, tables))).dropDuplicates(["upload_id"])
+    return U.body_summary(U.parse_bodies(_uploads(spark, tables))).distinct()
 
 
 def coerce_reading_number(spark: SparkSession, tables: str) -> DataFrame:
     """Each accepted upload's reading as a number, or converted=false."""
     x = coerce_reading(U.field("reading"))
-    return _accepted(spark, tables).select("upload_id", x.isNotNull().alias("converted"), x.alias("value")).dropDuplicates(["upload_id"])
+    return _accepted(spark, tables).select("upload_id", x.isNotNull().alias("converted"), x.alias("value")).distinct()
 
 
 def flag_reading_anomaly(spark: SparkSession, tables: str) -> DataFrame:
     """Each accepted upload's recomputed anomaly flag."""
     flag = U.reading_anomaly(settings.ANOMALY_LOW, settings.ANOMALY_HIGH)
-    return _accepted(spark, tables).select("upload_id", flag.alias("anomaly")).dropDuplicates(["upload_id"])
+    return _accepted(spark, tables).select("upload_id", flag.alias("anomaly")).distinct()
 
 
 def fill_missing_fields(spark: SparkSession, tables: str) -> DataFrame:
     """The six defaulted fields of each accepted upload, as JSON values."""
-    parsed = _accepted(spark, tables).dropDuplicates(["upload_id"])
+    parsed = _accepted(spark, tables, distinct_first=True)
     return parsed.select("upload_id", *U.filled_fields(parsed))
 
 
 def fill_missing_timestamp(spark: SparkSession, tables: str) -> DataFrame:
     """Each accepted upload's timestamp as sent, or the run's clock when absent."""
-    parsed = _accepted(spark, tables).dropDuplicates(["upload_id"])
+    parsed = _accepted(spark, tables, distinct_first=True)
     return parsed.select("upload_id", U.filled_timestamp(None).alias("timestamp"), U.field("timestamp").isNull().alias("defaulted"))
 
 
@@ -178,17 +193,17 @@ def stamp_site_location(spark: SparkSession, tables: str) -> DataFrame:
     """The site constant as location, beside the location the meter sent (JSON text)."""
     return _accepted(spark, tables).select(
         "upload_id", F.lit(settings.DEFAULT_SITE).alias("location"), F.to_json(U.field("location")).alias("sent_location")
-    ).dropDuplicates(["upload_id"])
+    ).distinct()
 
 
 def stamp_ingest_time(spark: SparkSession, tables: str) -> DataFrame:
     """The run's clock in float epoch seconds on every accepted upload."""
-    return _accepted(spark, tables).select("upload_id", "received_at", U.clock_seconds(None).alias("ingest_time")).dropDuplicates(["upload_id"])
+    return _accepted(spark, tables).select("upload_id", "received_at", U.clock_seconds(None).alias("ingest_time")).distinct()
 
 
 def normalize_uploads(spark: SparkSession, tables: str) -> DataFrame:
     """Every publishable upload as the ten-field normalised record."""
-    parsed = U.with_reason(U.parse_bodies(_uploads(spark, tables))).filter(F.col("reason").isNull()).dropDuplicates(["upload_id"])
+    parsed = U.with_reason(U.parse_bodies(_distinct_uploads(spark, tables))).filter(F.col("reason").isNull())
     return parsed.select("upload_id", *U.normalized_columns(parsed=parsed))
 
 

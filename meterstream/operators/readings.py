@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from meterstream import schemas, settings
 from meterstream.functions import decode_bytes, json_text, valid_utf8
+from meterstream.functions.payloads import with_struct_fields
 
 # Strict JSON: single-quoted text is not a JSON object.
 _PARSE_OPTIONS = {"allowSingleQuotes": "false"}
@@ -44,18 +45,25 @@ def flatten(parsed: DataFrame, keep: tuple[str, ...] = ("sequence",)) -> DataFra
     return parsed.select(*keep, "record.*")
 
 
+def _with_data(keep: tuple[str, ...]) -> list[str]:
+    return list(dict.fromkeys([*keep, "data"]))
+
+
 def readings(records: DataFrame, keep: tuple[str, ...] = ("sequence",)) -> DataFrame:
-    """Decode, parse and flatten stream records in one projection."""
-    return flatten(parse_readings(records, keep=keep), keep)
+    """Decode, parse and flatten stream records; each record is parsed once.
+
+    ``keep`` lists stream columns carried in front of the nine typed fields.
+    """
+    parsed = with_struct_fields(records.select(*_with_data(keep)), parse_record("data"))
+    return parsed.select(*keep, *schemas.READING_FIELDS)
 
 
 def readings_text_timestamp(records: DataFrame, keep: tuple[str, ...] = ("sequence",)) -> DataFrame:
     """Like ``readings`` but the timestamp is text: strings as sent, numbers in plain decimal."""
     rest = schemas.READING.fields[1:]
-    ddl = ", ".join(["timestamp variant"] + [f"{f.name} {f.dataType.simpleString()}" for f in rest])
-    parsed = F.from_json(decode_bytes(F.col("data")), ddl, _PARSE_OPTIONS)
-    cols = [json_text(parsed["timestamp"]).alias("timestamp")] + [parsed[f.name].alias(f.name) for f in rest]
-    return records.select(*keep, *cols)
+    schema = StructType([StructField("timestamp", VariantType())] + list(rest))
+    parsed = with_struct_fields(records.select(*_with_data(keep)), parse_record("data", schema))
+    return parsed.select(*keep, json_text(F.col("timestamp")).alias("timestamp"), *[f.name for f in rest])
 
 
 def above_threshold(flat: DataFrame, threshold: float = settings.ALERT_THRESHOLD) -> DataFrame:

@@ -21,10 +21,7 @@ _FIELDS = "fields"
 
 def parse_bodies(uploads: DataFrame, body: str = "body") -> DataFrame:
     """Add ``accepted`` and ``fields`` (the upload keys as VARIANT) to each row."""
-    parsed = parse_object(F.col(body), settings.UPLOAD_KEYS)
-    return uploads.withColumn("_parsed", parsed).select(
-        "*", F.col("_parsed.accepted").alias("accepted"), F.col("_parsed.fields").alias(_FIELDS)
-    ).drop("_parsed")
+    return parse_object(uploads, F.col(body), settings.UPLOAD_KEYS)
 
 
 def field(name: str) -> Column:

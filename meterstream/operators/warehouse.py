@@ -11,77 +11,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterstream import schemas, settings
-from meterstream.functions import json_text, json_type, parse_object, valid_utf8, decode_bytes
+from meterstream.functions import decode_bytes, json_text, json_type, parse_object, valid_utf8
 
 WAREHOUSE_COLUMNS = tuple(f.name for f in schemas.WAREHOUSE.fields)
 
 _SMALLINT_MIN, _SMALLINT_MAX = -(2**15), 2**15 - 1
 
 
-def _absent(v: Column) -> Column:
-    return v.isNull() | (json_type(v) == "null")
+def _absent(v: Column, k: Column) -> Column:
+    return v.isNull() | (k == "null")
 
 
-def _finite_number(v: Column) -> tuple[Column, Column]:
+def _finite(v: Column, k: Column) -> tuple[Column, Column]:
     x = F.try_variant_get(v, "$", "double")
-    finite = (json_type(v) == "number") & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    return x, finite
+    return x, (k == "number") & ~F.isnan(x) & (F.abs(x) != float("inf"))
 
 
-def _reading(v: Column) -> tuple[Column, Column]:
-    """A finite number truncated toward zero within bigint range."""
-    x, finite = _finite_number(v)
-    exact = F.try_variant_get(v, "$", "decimal(38,6)").try_cast("bigint")
-    truncated = F.when(finite, F.coalesce(exact, x.try_cast("bigint")))
-    return truncated, _absent(v) | truncated.isNotNull()
+def _typed(name: str, v: Column, k: Column) -> Column:
+    """The column's typed value, or NULL when the value does not fit its type.
 
-
-def _battery(v: Column) -> tuple[Column, Column]:
-    """A whole number within smallint range."""
-    x, finite = _finite_number(v)
-    whole = finite & (x == F.floor(x)) & x.between(_SMALLINT_MIN, _SMALLINT_MAX)
-    return F.when(~_absent(v) & whole, x.cast("smallint")), _absent(v) | whole
-
-
-def _boolean(v: Column) -> tuple[Column, Column]:
-    ok = json_type(v) == "boolean"
-    return F.when(ok, F.variant_get(v, "$", "boolean")), _absent(v) | ok
-
-
-def _double(v: Column) -> tuple[Column, Column]:
-    x, finite = _finite_number(v)
-    return F.when(finite, x), _absent(v) | finite
-
-
-def _text(v: Column, width: int) -> tuple[Column, Column]:
-    t = json_text(v)
-    return t, _absent(v) | (F.octet_length(t) <= width)
-
-
-def conform_columns(values: dict[str, Column]) -> tuple[list[Column], Column]:
-    """Typed warehouse columns and the reject reason (NULL when the record fits).
-
-    ``values`` maps each warehouse column to its VARIANT value.
+    ``k`` is the value's JSON type. Text columns take a string's text or any
+    other value's compact JSON; reading a finite number truncated toward zero
+    within bigint range; battery a whole number within smallint range;
+    anomaly a boolean; ingest_time a finite number.
     """
-    out, checks = [], []
-    for name in WAREHOUSE_COLUMNS:
-        v = values[name]
-        if name in settings.WAREHOUSE_TEXT_WIDTHS:
-            typed, fits = _text(v, settings.WAREHOUSE_TEXT_WIDTHS[name])
-        elif name == "reading":
-            typed, fits = _reading(v)
-        elif name == "battery":
-            typed, fits = _battery(v)
-        elif name == "anomaly":
-            typed, fits = _boolean(v)
-        else:
-            typed, fits = _double(v)
-        out.append(typed.cast(schemas.WAREHOUSE[name].dataType).alias(name))
-        checks.append((name, fits))
+    if name in settings.WAREHOUSE_TEXT_WIDTHS:
+        return json_text(v, k)
+    if name == "anomaly":
+        return F.when(k == "boolean", F.variant_get(v, "$", "boolean"))
+    x, finite = _finite(v, k)
+    if name == "reading":
+        exact = F.try_variant_get(v, "$", "decimal(38,6)").try_cast("bigint")
+        return F.when(finite, F.coalesce(exact, x.try_cast("bigint")))
+    if name == "battery":
+        whole = finite & (x == F.floor(x)) & x.between(_SMALLINT_MIN, _SMALLINT_MAX)
+        return F.when(whole, x.cast("smallint"))
+    return F.when(finite, x)
+
+
+def conform(staged: DataFrame, values: dict[str, Column], keep: tuple[str, ...]) -> DataFrame:
+    """Typed warehouse columns and ``reason`` (first column that does not fit, else NULL).
+
+    ``values`` maps each warehouse column to its VARIANT value. Each value's
+    JSON type is computed once, then the typed values, then the reason, each
+    in its own projection so that every conversion is written once.
+    """
+    kinds = staged.select(
+        *keep,
+        *[values[n].alias(f"_v_{n}") for n in WAREHOUSE_COLUMNS],
+        *[json_type(values[n]).alias(f"_k_{n}") for n in WAREHOUSE_COLUMNS],
+    )
+    typed = kinds.select(
+        *keep,
+        *[_typed(n, F.col(f"_v_{n}"), F.col(f"_k_{n}")).alias(f"_t_{n}") for n in WAREHOUSE_COLUMNS],
+        *[_absent(F.col(f"_v_{n}"), F.col(f"_k_{n}")).alias(f"_a_{n}") for n in WAREHOUSE_COLUMNS],
+    )
     reason = F.lit(None).cast("string")
-    for name, fits in reversed(checks):
+    for name in reversed(WAREHOUSE_COLUMNS):
+        t, absent = F.col(f"_t_{name}"), F.col(f"_a_{name}")
+        fits = absent | t.isNotNull()
+        if name in settings.WAREHOUSE_TEXT_WIDTHS:
+            fits = absent | (F.octet_length(t) <= settings.WAREHOUSE_TEXT_WIDTHS[name])
         reason = F.when(~fits, F.lit(name)).otherwise(reason)
-    return out, reason
+    out = [
+        F.when(~F.col(f"_a_{n}"), F.col(f"_t_{n}")).cast(schemas.WAREHOUSE[n].dataType).alias(n)
+        for n in WAREHOUSE_COLUMNS
+    ]
+    return typed.select(*keep, *out, reason.alias("reason"))
 
 
 def conform_stream(records: DataFrame) -> DataFrame:
@@ -91,15 +87,14 @@ def conform_stream(records: DataFrame) -> DataFrame:
     object, else the first column that does not fit, else NULL.
     """
     text = decode_bytes(F.col("data"))
-    parsed = parse_object(text, WAREHOUSE_COLUMNS)
-    staged = records.select("sequence", "data", valid_utf8(F.col("data")).alias("_utf8"), parsed.alias("_p"))
-    cols, reason = conform_columns({c: F.col(f"_p.fields.{c}") for c in WAREHOUSE_COLUMNS})
-    readable = F.col("_utf8") & F.col("_p.accepted")
-    return staged.select(
+    staged = parse_object(records.select("sequence", "data"), text, WAREHOUSE_COLUMNS)
+    staged = staged.withColumn("_readable", valid_utf8(F.col("data")) & F.col("accepted"))
+    conformed = conform(staged, {c: F.col(f"fields.{c}") for c in WAREHOUSE_COLUMNS}, ("sequence", "data", "_readable"))
+    return conformed.select(
         "sequence",
         "data",
-        *cols,
-        F.when(~readable, F.lit(settings.INVALID_JSON)).otherwise(reason).alias("reason"),
+        *WAREHOUSE_COLUMNS,
+        F.when(~F.col("_readable"), F.lit(settings.INVALID_JSON)).otherwise(F.col("reason")).alias("reason"),
     )
 
 
@@ -109,5 +104,4 @@ def conform_normalized(records: DataFrame, keep: tuple[str, ...] = ("upload_id",
     values["anomaly"] = F.col("anomaly").cast("variant")
     values["location"] = F.col("location").cast("variant")
     values["ingest_time"] = F.col("ingest_time").cast("variant")
-    cols, reason = conform_columns(values)
-    return records.select(*keep, *cols, reason.alias("reason"))
+    return conform(records, values, keep)

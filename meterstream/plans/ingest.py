@@ -19,11 +19,11 @@ from meterstream import settings
 from meterstream.functions import encode_record
 from meterstream.operators import receipts as R
 from meterstream.operators import uploads as U
+from meterstream.operators.dedupe import REQUEST_COLUMNS, one_per_key
 from meterstream.sources import keyed_log
 from meterstream.sources.forward import TableIntake
 from meterstream.sources.sinks import append_once, materialize
 
-REQUEST_COLUMNS = ("upload_id", "received_at", "tier", "route", "body")
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def classify(
         "reason",
         F.when(F.col("reason").isNull(), U.partition_key()).alias("partition_key"),
         F.when(accepted, encode_record(record, settings.NORMALIZED_FIELDS)).alias("json"),
-    ).dropDuplicates(["upload_id"])
+    ).distinct()
 
 
 def published_records(classified: DataFrame, shards: int = settings.SHARD_COUNT) -> DataFrame:
@@ -152,7 +152,7 @@ def cloud_ingest(
     published = materialize(published_records(cloud, shards))
     keyed_log.publish(published, tables.log)
     refused = cloud.filter(F.col("reason").isNotNull()).select("upload_id", "reason")
-    rejected = refused.join(requests.select(*REQUEST_COLUMNS).dropDuplicates(["upload_id"]), "upload_id")
+    rejected = refused.join(one_per_key(requests, *REQUEST_COLUMNS), "upload_id")
     append_once(rejected.select("upload_id", "received_at", "tier", "route", "reason", "body"), tables.quarantine, "upload_id")
     return published
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from meterstream import schemas, settings
 from meterstream.operators import uploads as U
+from meterstream.operators.dedupe import RECORD_COLUMNS, REQUEST_COLUMNS, one_per_key
 from meterstream.operators.warehouse import WAREHOUSE_COLUMNS, conform_normalized, conform_stream
 from meterstream.sources.sinks import append_once, materialize, read_if_exists
 
@@ -35,8 +36,12 @@ def loaded_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def conformed_records(records: DataFrame) -> DataFrame:
-    """Stream records conformed, one per sequence, with data and reason."""
-    return conform_stream(records).dropDuplicates(["sequence"])
+    """Stream records conformed, one per sequence, with data and reason.
+
+    Conforming runs on the map side, in parallel over the input splits; the
+    deduplicating shuffle then carries typed rows.
+    """
+    return conform_stream(records.select(*RECORD_COLUMNS)).distinct()
 
 
 def warehouse_load_job(records: DataFrame, warehouse: str, rejects: str) -> DataFrame:
@@ -68,11 +73,11 @@ def uploads_to_warehouse(
 
     Returns the loaded rows (upload_id and the ten columns).
     """
-    parsed = U.with_reason(U.parse_bodies(uploads))
+    requests = one_per_key(uploads, *REQUEST_COLUMNS)
+    parsed = U.with_reason(U.parse_bodies(requests))
     record = U.normalized_columns(site, low, high, now, parsed)
-    staged = parsed.select("upload_id", "received_at", "tier", "route", "body", "reason", *record)
-    conformed = conform_normalized(staged, keep=("upload_id", "received_at", "tier", "route", "body", F.col("reason").alias("upload_reason")))
-    conformed = materialize(conformed.dropDuplicates(["upload_id"]))
+    staged = parsed.select(*REQUEST_COLUMNS, F.col("reason").alias("upload_reason"), *record)
+    conformed = materialize(conform_normalized(staged, keep=(*REQUEST_COLUMNS, "upload_reason")))
     fits = conformed.filter(F.col("upload_reason").isNull() & F.col("reason").isNull())
     append_once(fits.select(*WAREHOUSE_COLUMNS, F.col("upload_id").alias(UPLOAD_KEY)), warehouse, UPLOAD_KEY)
     refused = conformed.filter(F.col("upload_reason").isNotNull() | F.col("reason").isNotNull()).select(

@@ -9,11 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, app: str = "meterstream", shuffle_partitions: int | None = None) -> SparkSession:
+def local_session(
+    cores: int = 8, app: str = "meterstream", shuffle_partitions: int | None = None, memory: str = "8g"
+) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
