@@ -16,6 +16,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterstream.operators.spread import spread
+
 _CHECK = "__meterstream_check"
 
 # Bare tokens the JSON reader would take as numbers but that are not among
@@ -37,7 +39,8 @@ def parse_object(df: DataFrame, body: Column, keys: Iterable[str]) -> DataFrame:
 
     ``fields`` is a struct holding each requested key as a VARIANT: SQL NULL
     when the key is absent, a JSON null variant when it is present with null.
-    Keys compare case-sensitively. The body is parsed once per row.
+    Keys compare case-sensitively. The body is parsed once per row, after a
+    small input has been spread over all cores.
     """
     keys = list(keys)
     tag = F.xxhash64(body)
@@ -45,7 +48,7 @@ def parse_object(df: DataFrame, body: Column, keys: Iterable[str]) -> DataFrame:
     element = ", ".join(f"`{k}`: variant" for k in keys) + f", `{_CHECK}`: bigint"
     parsed = F.from_json(wrapped, f"array<struct<{element}>>", _OPTIONS)
     staged = with_struct_fields(
-        df, F.struct(parsed.alias("_parsed"), tag.alias("_tag"), _nonstandard(body).alias("_nonstandard"))
+        spread(df), F.struct(parsed.alias("_parsed"), tag.alias("_tag"), _nonstandard(body).alias("_nonstandard"))
     )
     arr = F.col("_parsed")
     first = F.get(arr, 0)

@@ -233,12 +233,12 @@ def anomaly_vs_alert_breakdown(spark: SparkSession, tables: str) -> DataFrame:
 def upload_receipts(spark: SparkSession, tables: str) -> DataFrame:
     """The receipt of every direct-route request."""
     direct = _uploads(spark, tables).filter(F.col("route") == settings.ROUTE_DIRECT)
-    return R.direct_receipts(I.classify(direct, keep=("upload_id",)))
+    return R.direct_receipts(I.classify(direct, keep=("upload_id",), encode=False))
 
 
 def reject_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Requests of any route that can never be published, written to a dead-letter table."""
-    rejected = materialize(R.quarantine(I.classify(_uploads(spark, tables))))
+    rejected = materialize(R.quarantine(I.classify(_uploads(spark, tables), encode=False)))
     path = os.path.join(run_folder(spark, "reject_quarantine"), "quarantine")
     append_once(rejected, path, "upload_id")
     return rejected
@@ -284,7 +284,7 @@ def publish_keyed_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, tables: str) -> DataFrame:
     """Shard of every partition key of publishable uploads, with its record count."""
-    keys = I.classify(_uploads(spark, tables), keep=("upload_id",)).filter(F.col("reason").isNull())
+    keys = I.classify(_uploads(spark, tables), keep=("upload_id",), encode=False).filter(F.col("reason").isNull())
     counted = keys.groupBy("partition_key").agg(F.count(F.lit(1)).alias("records"))
     return counted.select("partition_key", shard_of(F.col("partition_key"), settings.SHARD_COUNT).alias("shard"), "records")
 
@@ -296,7 +296,7 @@ def shard_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def receipt_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Upload outcomes counted by tier, route, status and message."""
-    classified = I.classify(_uploads(spark, tables), keep=("upload_id", "tier", "route"))
+    classified = I.classify(_uploads(spark, tables), keep=("upload_id", "tier", "route"), encode=False)
     relay = F.col("route") == settings.ROUTE_RELAY
     ok = F.when(relay, F.col("accepted")).otherwise(F.col("reason").isNull())
     message = F.when(relay, F.when(~F.col("accepted"), F.lit(settings.INVALID_JSON))).otherwise(F.col("reason"))

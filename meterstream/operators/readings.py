@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 from meterstream import schemas, settings
 from meterstream.functions import decode_bytes, json_text, valid_utf8
 from meterstream.functions.payloads import with_struct_fields
+from meterstream.operators.spread import spread
 
 # Strict JSON: single-quoted text is not a JSON object.
 _PARSE_OPTIONS = {"allowSingleQuotes": "false"}
@@ -37,7 +38,7 @@ def parse_record(data_col: str = "data", schema: StructType = schemas.READING, t
 
 def parse_readings(records: DataFrame, schema: StructType = schemas.READING, keep: tuple[str, ...] = ("sequence",)) -> DataFrame:
     """``keep`` columns plus ``record``, the typed reading struct."""
-    return records.select(*keep, parse_record("data", schema).alias("record"))
+    return spread(records.select(*_with_data(keep))).select(*keep, parse_record("data", schema).alias("record"))
 
 
 def flatten(parsed: DataFrame, keep: tuple[str, ...] = ("sequence",)) -> DataFrame:
@@ -54,7 +55,7 @@ def readings(records: DataFrame, keep: tuple[str, ...] = ("sequence",)) -> DataF
 
     ``keep`` lists stream columns carried in front of the nine typed fields.
     """
-    parsed = with_struct_fields(records.select(*_with_data(keep)), parse_record("data"))
+    parsed = with_struct_fields(spread(records.select(*_with_data(keep))), parse_record("data"))
     return parsed.select(*keep, *schemas.READING_FIELDS)
 
 
@@ -62,7 +63,7 @@ def readings_text_timestamp(records: DataFrame, keep: tuple[str, ...] = ("sequen
     """Like ``readings`` but the timestamp is text: strings as sent, numbers in plain decimal."""
     rest = schemas.READING.fields[1:]
     schema = StructType([StructField("timestamp", VariantType())] + list(rest))
-    parsed = with_struct_fields(records.select(*_with_data(keep)), parse_record("data", schema))
+    parsed = with_struct_fields(spread(records.select(*_with_data(keep))), parse_record("data", schema))
     return parsed.select(*keep, json_text(F.col("timestamp")).alias("timestamp"), *[f.name for f in rest])
 
 

@@ -1,0 +1,21 @@
+"""Spread a small input over all cores before CPU-heavy JSON work.
+
+Parsing JSON costs far more per byte than reading it. When an input arrives
+in fewer splits than the session has cores (one small file, one row group, a
+small micro-batch), its rows are dealt round-robin over all cores first.
+Inputs that already have enough splits are left alone, so at scale this adds
+no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

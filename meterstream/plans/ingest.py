@@ -55,22 +55,21 @@ def classify(
     high: float = settings.ANOMALY_HIGH,
     now: Column | None = None,
     keep: tuple[str, ...] = REQUEST_COLUMNS,
+    encode: bool = True,
 ) -> DataFrame:
     """One row per distinct upload_id: accepted, reason, partition_key and the record's JSON.
 
     ``json`` is the normalised record for every accepted body (the edge
     forwards those whatever their key); ``reason`` is NULL for publishable ones.
+    With ``encode=False`` no record is built, for outputs that need only the
+    outcome: the deduplicating shuffle then carries just the kept columns.
     """
     parsed = U.with_reason(U.parse_bodies(requests))
-    record = U.normalized_columns(site, low, high, now, parsed)
-    accepted = F.col("accepted")
-    return parsed.select(
-        *keep,
-        "accepted",
-        "reason",
-        F.when(F.col("reason").isNull(), U.partition_key()).alias("partition_key"),
-        F.when(accepted, encode_record(record, settings.NORMALIZED_FIELDS)).alias("json"),
-    ).distinct()
+    columns = [*keep, "accepted", "reason", F.when(F.col("reason").isNull(), U.partition_key()).alias("partition_key")]
+    if encode:
+        record = U.normalized_columns(site, low, high, now, parsed)
+        columns.append(F.when(F.col("accepted"), encode_record(record, settings.NORMALIZED_FIELDS)).alias("json"))
+    return parsed.select(*columns).distinct()
 
 
 def published_records(classified: DataFrame, shards: int = settings.SHARD_COUNT) -> DataFrame:
@@ -96,7 +95,7 @@ def upload_ingest_job(
     """Direct-route uploads: publish good records, quarantine bad ones, return the receipts."""
     direct = uploads.filter(F.col("route") == settings.ROUTE_DIRECT)
     classified = materialize(classify(direct, site, low, high, now))
-    keyed_log.publish(materialize(published_records(classified, shards)), tables.log)
+    keyed_log.publish(published_records(classified, shards), tables.log)
     append_once(R.quarantine(classified), tables.quarantine, "upload_id")
     receipts = R.direct_receipts(classified)
     append_once(receipts, tables.receipts, "upload_id")
