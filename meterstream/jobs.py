@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterstream import schemas, settings
-from meterstream.functions import coerce_reading, shard_of
+from meterstream.functions import shard_of
 from meterstream.operators import readings as RD
 from meterstream.operators import receipts as R
 from meterstream.operators import reports
@@ -167,7 +167,7 @@ def parse_upload_bodies(spark: SparkSession, tables: str) -> DataFrame:
 
 def coerce_reading_number(spark: SparkSession, tables: str) -> DataFrame:
     """Each accepted upload's reading as a number, or converted=false."""
-    x = coerce_reading(U.field("reading"))
+    x = F.col("reading_value")
     return _accepted(spark, tables).select("upload_id", x.isNotNull().alias("converted"), x.alias("value")).distinct()
 
 

@@ -14,14 +14,27 @@ from pyspark.sql import functions as F
 
 from meterstream import settings
 from meterstream.functions import coerce_reading, epoch_seconds, is_anomaly, json_text, json_type, parse_object
-from meterstream.functions.payloads import object_key_count
+from meterstream.functions.numbers import trimmed_text
+from meterstream.functions.payloads import object_key_count, with_struct_fields
 
 _FIELDS = "fields"
 
 
 def parse_bodies(uploads: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``accepted`` and ``fields`` (the upload keys as VARIANT) to each row."""
-    return parse_object(uploads, F.col(body), settings.UPLOAD_KEYS)
+    """Add ``accepted``, ``fields`` (the upload keys as VARIANT) and derived columns.
+
+    Derived once per row, in their own projections, because several rules
+    read them: ``kind_<key>`` (each key's JSON type), ``reading_text`` (the
+    trimmed reading when it is a string) and ``reading_value`` (the reading
+    converted to a number, NULL when it cannot be).
+    """
+    parsed = parse_object(uploads, F.col(body), settings.UPLOAD_KEYS)
+    parsed = parsed.select("*", *[json_type(field(k)).alias(f"kind_{k}") for k in settings.UPLOAD_KEYS])
+    reading = field("reading")
+    parsed = parsed.withColumn(
+        "reading_text", F.when(kind("reading") == "string", trimmed_text(F.variant_get(reading, "$", "string")))
+    )
+    return parsed.withColumn("reading_value", coerce_reading(reading, kind("reading"), F.col("reading_text")))
 
 
 def field(name: str) -> Column:
@@ -29,22 +42,28 @@ def field(name: str) -> Column:
     return F.col(f"{_FIELDS}.{name}")
 
 
-def partition_key_ok(device_id: Column) -> Column:
+def kind(name: str) -> Column:
+    """JSON type of an upload key's value (NULL when absent)."""
+    return F.col(f"kind_{name}")
+
+
+def partition_key_ok(device_id: Column, device_id_kind: Column | None = None) -> Column:
     """device_id absent, or a JSON string of 1 to 256 characters."""
+    t = json_type(device_id) if device_id_kind is None else device_id_kind
     n = F.char_length(F.variant_get(device_id, "$", "string"))
-    return device_id.isNull() | (
-        (json_type(device_id) == "string") & n.between(1, settings.MAX_PARTITION_KEY_CHARS)
-    )
+    return device_id.isNull() | ((t == "string") & n.between(1, settings.MAX_PARTITION_KEY_CHARS))
 
 
 def with_reason(parsed: DataFrame) -> DataFrame:
-    """Add ``reason``: NULL for publishable uploads, else a fixed reason code."""
-    return parsed.withColumn(
-        "reason",
-        F.when(~F.col("accepted"), F.lit(settings.INVALID_JSON)).when(
-            ~partition_key_ok(field("device_id")), F.lit(settings.INVALID_PARTITION_KEY)
-        ),
+    """Add ``reason``: NULL for publishable uploads, else a fixed reason code.
+
+    The reason is computed behind a generator so that filters on it, pushed
+    down by the optimizer, read a column instead of repeating the checks.
+    """
+    reason = F.when(~F.col("accepted"), F.lit(settings.INVALID_JSON)).when(
+        ~partition_key_ok(field("device_id"), kind("device_id")), F.lit(settings.INVALID_PARTITION_KEY)
     )
+    return with_struct_fields(parsed, F.struct(reason.alias("reason")))
 
 
 def body_summary(parsed: DataFrame) -> DataFrame:
@@ -55,7 +74,7 @@ def body_summary(parsed: DataFrame) -> DataFrame:
         accepted.alias("accepted"),
         F.when(accepted, object_key_count(F.col("body"))).cast("int").alias("field_count"),
         F.when(accepted, field("device_id").isNotNull()).alias("has_device_id"),
-        F.when(accepted, json_type(field("device_id"))).alias("device_id_json"),
+        F.when(accepted, kind("device_id")).alias("device_id_json"),
     )
 
 
@@ -88,7 +107,8 @@ def filled_timestamp(now: Column | None) -> Column:
 
 
 def reading_anomaly(low: float, high: float) -> Column:
-    return is_anomaly(coerce_reading(field("reading")), low, high)
+    """The normaliser's anomaly flag from the converted reading."""
+    return is_anomaly(F.col("reading_value"), low, high)
 
 
 def normalized_columns(

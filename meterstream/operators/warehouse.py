@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterstream import schemas, settings
 from meterstream.functions import decode_bytes, json_text, json_type, parse_object, valid_utf8
+from meterstream.functions.payloads import with_struct_fields
 
 WAREHOUSE_COLUMNS = tuple(f.name for f in schemas.WAREHOUSE.fields)
 
@@ -77,7 +78,10 @@ def conform(staged: DataFrame, values: dict[str, Column], keep: tuple[str, ...])
         F.when(~F.col(f"_a_{n}"), F.col(f"_t_{n}")).cast(schemas.WAREHOUSE[n].dataType).alias(n)
         for n in WAREHOUSE_COLUMNS
     ]
-    return typed.select(*keep, *out, reason.alias("reason"))
+    # Behind a generator, a later filter on reason reads a column instead of
+    # re-evaluating the conversions.
+    conformed = with_struct_fields(typed, F.struct(*out, reason.alias("reason")))
+    return conformed.select(*keep, *WAREHOUSE_COLUMNS, "reason")
 
 
 def conform_stream(records: DataFrame) -> DataFrame:
