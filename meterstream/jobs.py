@@ -21,6 +21,7 @@ from meterstream.operators import readings as RD
 from meterstream.operators import receipts as R
 from meterstream.operators import reports
 from meterstream.operators import uploads as U
+from meterstream.operators import usage
 from meterstream.operators.dedupe import RECORD_COLUMNS, REQUEST_COLUMNS, one_per_key
 from meterstream.operators.alert_log import log_posts
 from meterstream.operators.warehouse import WAREHOUSE_COLUMNS
@@ -388,3 +389,27 @@ def warehouse_alert_history(spark: SparkSession, tables: str) -> DataFrame:
 def warehouse_duplicate_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Warehouse rows stored more than once, with their number of copies."""
     return reports.duplicate_rows(read_table(spark, tables, "warehouse_readings"))
+
+
+# Consumption, lateness and load.
+
+
+def late_readings_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per device: how late readings reach the stream (device time against arrival time)."""
+    return usage.lateness(usage.timed_readings(_records(spark, tables)))
+
+
+def device_daily_usage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per device and UTC arrival day: reading counts and the sum, minimum and maximum."""
+    return usage.daily_usage(usage.timed_readings(_records(spark, tables)))
+
+
+def hourly_alert_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts per device and one-hour arrival window."""
+    return usage.hourly_alerts(A.alert_rows(_records(spark, tables), keep=("sequence", "arrival_time")))
+
+
+def gateway_relay_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests, rejects and relayed requests per gateway."""
+    classified = I.classify(_uploads(spark, tables), keep=("upload_id", "gateway_id", "route"), encode=False)
+    return usage.gateway_load(classified)

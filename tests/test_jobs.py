@@ -167,3 +167,17 @@ def test_oracle_sql(spark, tables, name):
     expected = con.sql(ORACLES[name]).fetchall()
     got = [tuple(r) for r in getattr(jobs, name)(spark, tables).collect()]
     assert _normal(got) == _normal(expected)
+
+
+def test_usage_reports_add_up(spark, tables):
+    con = duckdb.connect()
+    records = con.sql(f"SELECT count(DISTINCT sequence) FROM '{tables}/stream_records.parquet'").fetchall()[0][0]
+    late = jobs.late_readings_report(spark, tables).collect()
+    assert sum(r.readings for r in late) == records
+    assert all(r.timed <= r.readings and r.late <= r.timed for r in late)
+    daily = jobs.device_daily_usage(spark, tables).collect()
+    assert sum(r.readings for r in daily) == records
+    hourly = jobs.hourly_alert_counts(spark, tables).collect()
+    assert sum(r.alerts for r in hourly) == jobs.alert_backfill(spark, tables).count()
+    gateways = jobs.gateway_relay_load(spark, tables).collect()
+    assert sum(r.requests for r in gateways) == len(_uploads(tables))

@@ -181,3 +181,12 @@ def test_warehouse_conform_rules(spark):
     assert rows[0].reason is None and rows[0].reading == 15 and rows[0].battery == 92 and rows[0].timestamp == "1772323522.339787"
     assert rows[1].reason is None and rows[1].reading == -3
     assert [rows[i].reason for i in range(2, 10)] == ["reading", "battery", "unit", "reading", "invalid_json", "device_id", "unit", "reading"]
+
+
+def test_device_time_formats(spark):
+    from meterstream.functions.times import device_time
+
+    texts = ["1772323660830", "1772323660", "1772323660.5", "2026-03-01T00:07:40Z", "2026-03-01T01:07:40+01:00", "n/a", None, "12"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(F.unix_micros(device_time(F.col("t")))).collect()]
+    assert got == [1772323660830000, 1772323660000000, 1772323660500000, 1772323660000000, 1772323660000000, None, None, None]
