@@ -34,7 +34,7 @@ from meterstream.sources.sinks import append_once, materialize, read_if_exists
 from meterstream.sources.tables import read_table, table_stream
 from meterstream.streaming import alert_stream as AS
 from meterstream.streaming import jobs as SJ
-from meterstream.streaming.runner import AVAILABLE_NOW, run_to_end
+from meterstream.streaming.runner import AVAILABLE_NOW, keyed_stream, run_to_end
 
 ALERT_COLUMNS = ("sequence",) + schemas.READING_FIELDS
 
@@ -77,7 +77,8 @@ def read_keyed_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Subscribe to the stream from the earliest record and copy it unchanged."""
     run = run_folder(spark, "read_keyed_stream")
     out = os.path.join(run, "records")
-    run_to_end(SJ.stream_copy(_streamed(spark, tables, "stream_records"), out, os.path.join(run, "checkpoint"), AVAILABLE_NOW))
+    records = keyed_stream(spark, tables, schemas.STREAM_RECORDS, "parquet", {"pathGlobFilter": "stream_records.parquet"})
+    run_to_end(SJ.stream_copy(records, out, os.path.join(run, "checkpoint"), AVAILABLE_NOW))
     return spark.read.schema(schemas.STREAM_RECORDS).parquet(out)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterstream import settings
-from meterstream.functions import coerce_reading, epoch_seconds, is_anomaly, json_text, json_type, parse_object
+from meterstream.functions import coerce_reading, epoch_seconds, is_anomaly, json_type, parse_object
 from meterstream.functions.numbers import trimmed_text
 from meterstream.functions.payloads import object_key_count, with_struct_fields
 
@@ -127,30 +127,6 @@ def normalized_columns(
     ]
 
 
-def normalize(
-    uploads: DataFrame,
-    site: str = settings.DEFAULT_SITE,
-    low: float = settings.ANOMALY_LOW,
-    high: float = settings.ANOMALY_HIGH,
-    now: Column | None = None,
-    keep: tuple[str, ...] = ("upload_id",),
-) -> DataFrame:
-    """Publishable uploads as normalised records, with ``partition_key``.
-
-    ``keep`` lists input columns carried in front of the record. Rejected rows
-    are dropped here; ``quarantine`` keeps them. Not deduplicated.
-    """
-    parsed = with_reason(parse_bodies(uploads))
-    return parsed.filter(F.col("reason").isNull()).select(
-        *keep, *normalized_columns(site, low, high, now, parsed), partition_key().alias("partition_key")
-    )
-
-
 def partition_key() -> Column:
     """Key the record is published under: device_id's text, or 'unknown' when absent."""
     return F.coalesce(F.variant_get(field("device_id"), "$", "string"), F.lit(settings.UNKNOWN_KEY))
-
-
-def normalized_text_field(name: str) -> Column:
-    """A normalised VARIANT field as text (string text, else compact JSON, null for JSON null)."""
-    return json_text(F.col(name))

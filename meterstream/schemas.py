@@ -81,11 +81,6 @@ READING = StructType(
 
 READING_FIELDS = tuple(f.name for f in READING.fields)
 
-# The same reading with the timestamp kept as text.
-READING_TEXT_TIMESTAMP = StructType(
-    [StructField("timestamp", StringType())] + list(READING.fields[1:])
-)
-
 # The keyed log: what the publisher appends, partitioned by shard.
 KEYED_LOG = StructType(
     [
