@@ -85,3 +85,25 @@ def uploads_to_warehouse(
     )
     append_once(refused, quarantine, "upload_id")
     return fits.select("upload_id", *WAREHOUSE_COLUMNS)
+
+
+# Column types of the warehouse table when it lives in a SQL database.
+WAREHOUSE_DDL = (
+    "device_type VARCHAR(50), device_id VARCHAR(64), reading BIGINT, unit VARCHAR(10), battery SMALLINT, "
+    'status VARCHAR(32), "timestamp" VARCHAR(32), anomaly BOOLEAN, location VARCHAR(100), ingest_time DOUBLE PRECISION'
+)
+
+
+def append_jdbc(conformed: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Append conformed rows (the ten warehouse columns) to a database table over JDBC.
+
+    The rows already fit the column widths, so the database never refuses
+    them. Spark's JDBC writer commits per partition: a failed job can leave
+    some partitions written, so callers rerun only with rows the table lacks.
+    """
+    (
+        conformed.select(*WAREHOUSE_COLUMNS)
+        .write.mode("append")
+        .option("createTableColumnTypes", WAREHOUSE_DDL)
+        .jdbc(url, table, properties=properties or {})
+    )
