@@ -80,3 +80,65 @@ def classify(body):
     if not key_ok(obj):
         return True, "invalid_partition_key"
     return True, None
+
+
+WAREHOUSE_COLUMNS = ("device_type", "device_id", "reading", "unit", "battery", "status", "timestamp", "anomaly", "location", "ingest_time")
+TEXT_WIDTHS = {"device_type": 50, "device_id": 64, "unit": 10, "status": 32, "timestamp": 32, "location": 100}
+
+
+def _is_number(v):
+    return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+
+def _plain(x):
+    import numpy as np
+
+    if isinstance(x, int):
+        return str(x)
+    return np.format_float_positional(x, trim="-")
+
+
+def json_text(v):
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if _is_number(v):
+        return _plain(v)
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False, sort_keys=True)
+
+
+def conform(data: bytes):
+    """(reason, typed row) of a stream record under the warehouse rules."""
+    try:
+        obj = parse_object(data.decode("utf-8"))
+    except UnicodeDecodeError:
+        obj = None
+    if obj is None:
+        return "invalid_json", None
+    row, reason = {}, None
+    for col in WAREHOUSE_COLUMNS:
+        v = obj.get(col)
+        if v is None:
+            row[col] = None
+            continue
+        if col in TEXT_WIDTHS:
+            t = json_text(v)
+            ok = len(t.encode("utf-8")) <= TEXT_WIDTHS[col]
+        elif col == "reading":
+            ok = _is_number(v) and math.isfinite(v) and -(2**63) <= math.trunc(v) < 2**63
+            t = math.trunc(v) if ok else None
+        elif col == "battery":
+            ok = _is_number(v) and math.isfinite(v) and v == math.floor(v) and -(2**15) <= v < 2**15
+            t = int(v) if ok else None
+        elif col == "anomaly":
+            ok, t = isinstance(v, bool), v
+        else:
+            ok = _is_number(v) and math.isfinite(v)
+            t = float(v) if ok else None
+        if not ok and reason is None:
+            reason = col
+        row[col] = t
+    return reason, (row if reason is None else None)

@@ -181,3 +181,18 @@ def test_usage_reports_add_up(spark, tables):
     assert sum(r.alerts for r in hourly) == jobs.alert_backfill(spark, tables).count()
     gateways = jobs.gateway_relay_load(spark, tables).collect()
     assert sum(r.requests for r in gateways) == len(_uploads(tables))
+
+
+def test_warehouse_conform_matches_rules(spark, tables):
+    con = duckdb.connect()
+    raw = dict(con.sql(f"SELECT DISTINCT sequence, data FROM '{tables}/stream_records.parquet'").fetchall())
+    fits = {r.sequence: r for r in jobs.conform_to_warehouse(spark, tables).collect()}
+    rejects = {r.sequence: r.reason for r in jobs.warehouse_reject_rows(spark, tables).collect()}
+    for seq, data in raw.items():
+        reason, row = brute.conform(bytes(data))
+        if reason is None:
+            got = fits[seq].asDict()
+            got.pop("sequence")
+            assert got == row, data
+        else:
+            assert rejects.get(seq) == reason, data
