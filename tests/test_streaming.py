@@ -144,3 +144,20 @@ def test_alert_log_stream_exactly_once(spark, tmp_path):
     for _ in range(2):
         run_to_end(SJ.alert_log_stream(_stream(spark, landing, schemas.ALERT_POSTS), log_path, ckpt, AVAILABLE_NOW))
     assert sorted(r.post_id for r in spark.read.parquet(log_path).collect()) == [1, 3]
+
+
+def test_reruns_load_and_publish_nothing_twice(spark, tmp_path):
+    payloads = ['{"device_id": "WM1", "reading": 15.7}', '{"reading": "12"}', '{"unit": "L"}']
+    records = _records(spark, payloads)
+    warehouse, rejects = str(tmp_path / "wh"), str(tmp_path / "rejects")
+    first = sorted(r.sequence for r in W.warehouse_load_job(records, warehouse, rejects).collect())
+    W.warehouse_load_job(records, warehouse, rejects)
+    assert first == [0, 2]
+    assert W.read_warehouse(spark, warehouse).count() == 2
+    assert spark.read.parquet(rejects).count() == 1
+    out = I.IngestTables.under(str(tmp_path / "relay"))
+    uploads = _uploads(spark, BODIES, route="/metrics/upload")
+    I.relay_ingest_job(uploads, out)
+    I.relay_ingest_job(uploads, out)
+    assert keyed_log.read_log(spark, out.log).count() == 3
+    assert spark.read.parquet(out.edge_receipts).count() == 5
