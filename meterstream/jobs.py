@@ -48,22 +48,16 @@ def _records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _distinct_uploads(spark: SparkSession, tables: str) -> DataFrame:
-    return one_per_key(_uploads(spark, tables), *REQUEST_COLUMNS)
+    return one_per_key(_uploads(spark, tables), "upload_id", *REQUEST_COLUMNS)
 
 
 def _distinct_records(spark: SparkSession, tables: str) -> DataFrame:
-    return one_per_key(_records(spark, tables), *RECORD_COLUMNS)
+    return one_per_key(_records(spark, tables), "sequence", *RECORD_COLUMNS)
 
 
-def _accepted(spark: SparkSession, tables: str, distinct_first: bool = False) -> DataFrame:
-    """Parsed upload rows whose body is one JSON object.
-
-    With ``distinct_first`` the requests are deduplicated before parsing (for
-    outputs holding VARIANT values, which cannot be grouped); otherwise the
-    caller deduplicates its narrow output.
-    """
-    uploads = _distinct_uploads(spark, tables) if distinct_first else _uploads(spark, tables)
-    return U.parse_bodies(uploads).filter(F.col("accepted"))
+def _accepted(spark: SparkSession, tables: str) -> DataFrame:
+    """Parsed distinct upload requests whose body is one JSON object."""
+    return U.parse_bodies(_distinct_uploads(spark, tables)).filter(F.col("accepted"))
 
 
 def _streamed(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -84,7 +78,7 @@ def read_keyed_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_stream_bytes(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's bytes as UTF-8 text, or valid=false when they are not UTF-8."""
-    return RD.decode(_records(spark, tables)).distinct()
+    return RD.decode(_distinct_records(spark, tables))
 
 
 def parse_stream_readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -164,30 +158,30 @@ def stream_redelivery_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_upload_bodies(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each body is one JSON object, its key count and its device_id's JSON type."""
-    return U.body_summary(U.parse_bodies(_uploads(spark, tables))).distinct()
+    return U.body_summary(U.parse_bodies(_distinct_uploads(spark, tables)))
 
 
 def coerce_reading_number(spark: SparkSession, tables: str) -> DataFrame:
     """Each accepted upload's reading as a number, or converted=false."""
     x = F.col("reading_value")
-    return _accepted(spark, tables).select("upload_id", x.isNotNull().alias("converted"), x.alias("value")).distinct()
+    return _accepted(spark, tables).select("upload_id", x.isNotNull().alias("converted"), x.alias("value"))
 
 
 def flag_reading_anomaly(spark: SparkSession, tables: str) -> DataFrame:
     """Each accepted upload's recomputed anomaly flag."""
     flag = U.reading_anomaly(settings.ANOMALY_LOW, settings.ANOMALY_HIGH)
-    return _accepted(spark, tables).select("upload_id", flag.alias("anomaly")).distinct()
+    return _accepted(spark, tables).select("upload_id", flag.alias("anomaly"))
 
 
 def fill_missing_fields(spark: SparkSession, tables: str) -> DataFrame:
     """The six defaulted fields of each accepted upload, as JSON values."""
-    parsed = _accepted(spark, tables, distinct_first=True)
+    parsed = _accepted(spark, tables)
     return parsed.select("upload_id", *U.filled_fields(parsed))
 
 
 def fill_missing_timestamp(spark: SparkSession, tables: str) -> DataFrame:
     """Each accepted upload's timestamp as sent, or the run's clock when absent."""
-    parsed = _accepted(spark, tables, distinct_first=True)
+    parsed = _accepted(spark, tables)
     return parsed.select("upload_id", U.filled_timestamp(None).alias("timestamp"), U.field("timestamp").isNull().alias("defaulted"))
 
 
@@ -195,12 +189,12 @@ def stamp_site_location(spark: SparkSession, tables: str) -> DataFrame:
     """The site constant as location, beside the location the meter sent (JSON text)."""
     return _accepted(spark, tables).select(
         "upload_id", F.lit(settings.DEFAULT_SITE).alias("location"), F.to_json(U.field("location")).alias("sent_location")
-    ).distinct()
+    )
 
 
 def stamp_ingest_time(spark: SparkSession, tables: str) -> DataFrame:
     """The run's clock in float epoch seconds on every accepted upload."""
-    return _accepted(spark, tables).select("upload_id", "received_at", U.clock_seconds(None).alias("ingest_time")).distinct()
+    return _accepted(spark, tables).select("upload_id", "received_at", U.clock_seconds(None).alias("ingest_time"))
 
 
 def normalize_uploads(spark: SparkSession, tables: str) -> DataFrame:

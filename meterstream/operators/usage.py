@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from meterstream import settings
 from meterstream.functions.times import device_time
 from meterstream.operators import readings as RD
+from meterstream.operators.dedupe import one_per_key
 
 LATE_AFTER_SECONDS = 3600
 
 
 def timed_readings(records: DataFrame) -> DataFrame:
     """One row per sequence: device_id, reading, arrival_time and the parsed device time."""
-    typed = RD.readings_text_timestamp(records, keep=("sequence", "arrival_time"))
-    return typed.select(
-        "sequence", "arrival_time", "device_id", "reading", device_time(F.col("timestamp")).alias("device_time")
-    ).distinct()
+    distinct = one_per_key(records, "sequence", "sequence", "arrival_time", "data")
+    typed = RD.readings_text_timestamp(distinct, keep=("sequence", "arrival_time"))
+    return typed.select("sequence", "arrival_time", "device_id", "reading", device_time(F.col("timestamp")).alias("device_time"))
 
 
 def lateness(timed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:

@@ -64,12 +64,13 @@ def classify(
     With ``encode=False`` no record is built, for outputs that need only the
     outcome: the deduplicating shuffle then carries just the kept columns.
     """
-    parsed = U.with_reason(U.parse_bodies(requests))
+    needed = list(dict.fromkeys([*keep, "upload_id", "body"]))
+    parsed = U.with_reason(U.parse_bodies(one_per_key(requests, "upload_id", *needed)))
     columns = [*keep, "accepted", "reason", F.when(F.col("reason").isNull(), U.partition_key()).alias("partition_key")]
     if encode:
         record = U.normalized_columns(site, low, high, now, parsed)
         columns.append(F.when(F.col("accepted"), encode_record(record, settings.NORMALIZED_FIELDS)).alias("json"))
-    return parsed.select(*columns).distinct()
+    return parsed.select(*columns)
 
 
 def published_records(classified: DataFrame, shards: int = settings.SHARD_COUNT) -> DataFrame:
@@ -151,7 +152,7 @@ def cloud_ingest(
     published = materialize(published_records(cloud, shards))
     keyed_log.publish(published, tables.log)
     refused = cloud.filter(F.col("reason").isNotNull()).select("upload_id", "reason")
-    rejected = refused.join(one_per_key(requests, *REQUEST_COLUMNS), "upload_id")
+    rejected = refused.join(one_per_key(requests, "upload_id", *REQUEST_COLUMNS), "upload_id")
     append_once(rejected.select("upload_id", "received_at", "tier", "route", "reason", "body"), tables.quarantine, "upload_id")
     return published
 

@@ -38,10 +38,10 @@ def loaded_rows(spark: SparkSession, path: str) -> DataFrame:
 def conformed_records(records: DataFrame) -> DataFrame:
     """Stream records conformed, one per sequence, with data and reason.
 
-    Conforming runs on the map side, in parallel over the input splits; the
-    deduplicating shuffle then carries typed rows.
+    Records delivered once are conformed where they are read; only the
+    sequences delivered more than once are deduplicated first.
     """
-    return conform_stream(records.select(*RECORD_COLUMNS)).distinct()
+    return conform_stream(one_per_key(records, "sequence", *RECORD_COLUMNS))
 
 
 def warehouse_load_job(records: DataFrame, warehouse: str, rejects: str) -> DataFrame:
@@ -73,7 +73,7 @@ def uploads_to_warehouse(
 
     Returns the loaded rows (upload_id and the ten columns).
     """
-    requests = one_per_key(uploads, *REQUEST_COLUMNS)
+    requests = one_per_key(uploads, "upload_id", *REQUEST_COLUMNS)
     parsed = U.with_reason(U.parse_bodies(requests))
     record = U.normalized_columns(site, low, high, now, parsed)
     staged = parsed.select(*REQUEST_COLUMNS, F.col("reason").alias("upload_reason"), *record)
