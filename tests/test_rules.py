@@ -190,3 +190,28 @@ def test_device_time_formats(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(F.unix_micros(device_time(F.col("t")))).collect()]
     assert got == [1772323660830000, 1772323660000000, 1772323660500000, 1772323660000000, 1772323660000000, None, None, None]
+
+
+upload_values = st.one_of(
+    st.none(), st.booleans(), st.integers(-5000, 5000), st.floats(-5000, 5000, allow_nan=False, width=32),
+    st.sampled_from(["12", " 7 ", "1_000", "n/a", "NaN", "", "é"]), st.lists(st.integers(0, 3), max_size=2),
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from(["device_type", "device_id", "reading", "unit", "battery", "status", "timestamp", "location", "anomaly", "extra"]), upload_values, max_size=6), min_size=1, max_size=15))
+def test_normalising_again_changes_only_ingest_time(spark, objects):
+    from meterstream.plans.ingest import classify
+
+    bodies = [json.dumps(o) for o in objects]
+    first = classify(_upload_rows(spark, bodies), now=F.lit("2026-03-01 00:00:00").cast("timestamp"), keep=("upload_id",))
+    again = classify(first.filter("accepted").select("upload_id", F.col("json").alias("body")), now=F.lit("2026-03-02 00:00:00").cast("timestamp"), keep=("upload_id",))
+    a = {r.upload_id: (r.json, r.reason) for r in first.collect()}
+    b = {r.upload_id: (r.json, r.reason) for r in again.collect()}
+    assert set(a) == set(range(len(bodies)))
+    for k, (text, reason) in b.items():
+        x, y = json.loads(a[k][0]), json.loads(text)
+        assert x.pop("ingest_time") < y.pop("ingest_time")
+        assert x == y
+        assert reason == a[k][1]
+        assert isinstance(y["anomaly"], bool)
