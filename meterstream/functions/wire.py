@@ -10,13 +10,28 @@ from pyspark.sql import functions as F
 _ENCODE_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def encode_record(columns: Sequence[Column], names: Sequence[str]) -> Column:
+# A VARIANT keeps 92.0 as the whole decimal 92, which JSON would spell as the
+# integer 92. Integer literals this short are stored as BIGINT, so a whole
+# DECIMAL of at most 15 digits always came from a number written with a
+# fraction; it is re-encoded as a double to keep that spelling.
+_WHOLE_DECIMAL = r"^DECIMAL\((\d|1[0-5]),0\)$"
+
+
+def keep_fraction(v: Column) -> Column:
+    """The variant, with a number sent as 92.0 turned into a double so it encodes as 92.0."""
+    whole = F.schema_of_variant(v).rlike(_WHOLE_DECIMAL)
+    return F.when(whole, F.try_variant_get(v, "$", "double").cast("variant")).otherwise(v)
+
+
+def encode_record(columns: Sequence[Column], names: Sequence[str], variants: Sequence[str] = ()) -> Column:
     """JSON object text with the given fields in order, nulls written as null.
 
     VARIANT fields are written with their own JSON type; SQL NULL is written as
-    null, so no key is ever omitted.
+    null, so no key is ever omitted. Fields named in ``variants`` go through
+    ``keep_fraction`` so that a number sent with a fraction stays a non-integer.
     """
-    return F.to_json(F.struct(*[c.alias(n) for c, n in zip(columns, names, strict=True)]), _ENCODE_OPTIONS)
+    fields = [(keep_fraction(c) if n in variants else c).alias(n) for c, n in zip(columns, names, strict=True)]
+    return F.to_json(F.struct(*fields), _ENCODE_OPTIONS)
 
 
 def valid_utf8(data: Column) -> Column:

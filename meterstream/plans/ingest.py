@@ -24,6 +24,9 @@ from meterstream.sources import keyed_log
 from meterstream.sources.forward import TableIntake
 from meterstream.sources.sinks import append_once, materialize
 
+# Normalised fields that hold the sent JSON value as a VARIANT.
+VARIANT_FIELDS = ("device_type", "device_id", "reading", "unit", "battery", "status", "timestamp")
+
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,8 @@ def classify(
     columns = [*keep, "accepted", "reason", F.when(F.col("reason").isNull(), U.partition_key()).alias("partition_key")]
     if encode:
         record = U.normalized_columns(site, low, high, now, parsed)
-        columns.append(F.when(F.col("accepted"), encode_record(record, settings.NORMALIZED_FIELDS)).alias("json"))
+        json = encode_record(record, settings.NORMALIZED_FIELDS, variants=VARIANT_FIELDS)
+        columns.append(F.when(F.col("accepted"), json).alias("json"))
     return parsed.select(*columns)
 
 

@@ -215,3 +215,16 @@ def test_normalising_again_changes_only_ingest_time(spark, objects):
         assert x == y
         assert reason == a[k][1]
         assert isinstance(y["anomaly"], bool)
+
+
+def test_numbers_sent_with_a_fraction_stay_fractional(spark):
+    from meterstream.plans.ingest import classify
+
+    bodies = ['{"timestamp": 1772441907.0, "battery": 92.0, "reading": 2000.0}', '{"timestamp": 1772441907, "battery": 92, "reading": 2000}']
+    classified = classify(_upload_rows(spark, bodies), keep=("upload_id",))
+    parsed = classified.select("upload_id", RD.parse_record("json", text=True).alias("r")).orderBy("upload_id").collect()
+    assert (parsed[0].r.timestamp, parsed[0].r.battery, parsed[0].r.reading) == (None, None, 2000.0)
+    assert (parsed[1].r.timestamp, parsed[1].r.battery, parsed[1].r.reading) == (1772441907, 92, 2000.0)
+    texts = [json.loads(r.json) for r in classified.orderBy("upload_id").collect()]
+    assert texts[0]["battery"] == 92.0 and isinstance(texts[0]["battery"], float)
+    assert texts[1]["battery"] == 92 and isinstance(texts[1]["battery"], int)
