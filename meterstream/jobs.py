@@ -176,7 +176,7 @@ def flag_reading_anomaly(spark: SparkSession, tables: str) -> DataFrame:
 def fill_missing_fields(spark: SparkSession, tables: str) -> DataFrame:
     """The six defaulted fields of each accepted upload, as JSON values."""
     parsed = _accepted(spark, tables)
-    return parsed.select("upload_id", *U.filled_fields(parsed))
+    return parsed.select("upload_id", *U.filled_fields())
 
 
 def fill_missing_timestamp(spark: SparkSession, tables: str) -> DataFrame:
@@ -200,7 +200,7 @@ def stamp_ingest_time(spark: SparkSession, tables: str) -> DataFrame:
 def normalize_uploads(spark: SparkSession, tables: str) -> DataFrame:
     """Every publishable upload as the ten-field normalised record."""
     parsed = U.with_reason(U.parse_bodies(_distinct_uploads(spark, tables))).filter(F.col("reason").isNull())
-    return parsed.select("upload_id", *U.normalized_columns(parsed=parsed))
+    return parsed.select("upload_id", *U.normalized_columns())
 
 
 def encode_normalized_json(spark: SparkSession, tables: str) -> DataFrame:
@@ -253,7 +253,7 @@ def normalize_twice_relay(spark: SparkSession, tables: str) -> DataFrame:
     edge = materialize(I.classify(relay, keep=("upload_id",)).filter(F.col("accepted")))
     edge_time = F.from_json(F.col("json"), "ingest_time double")["ingest_time"]
     cloud = U.parse_bodies(edge.select("upload_id", F.col("json").alias("body"), edge_time.alias("edge_ingest_time")))
-    return cloud.select("upload_id", *U.normalized_columns(parsed=cloud), "edge_ingest_time")
+    return cloud.select("upload_id", *U.normalized_columns(), "edge_ingest_time")
 
 
 def upload_ingest_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """Validate and normalise raw upload bodies.
 
 Each transform adds columns to the upload rows and never drops a row, so the
-same plan serves receipts, the quarantine and the keyed log. Rows repeated in
-full share an upload_id and get identical results; callers deduplicate on
-upload_id after projecting the columns they need, which keeps the shuffle
-narrow.
+same plan serves receipts, the quarantine and the keyed log. Callers pass
+one row per upload_id (see ``operators.dedupe``).
 """
 
 from __future__ import annotations
@@ -83,7 +81,7 @@ def _default(v: Column, json_literal: str) -> Column:
     return F.coalesce(v, F.parse_json(F.lit(json_literal)))
 
 
-def filled_fields(parsed: DataFrame) -> list[Column]:
+def filled_fields() -> list[Column]:
     """The six defaulted fields in record order, as VARIANT."""
     d = settings.FIELD_DEFAULTS_JSON
     return [
@@ -116,10 +114,9 @@ def normalized_columns(
     low: float = settings.ANOMALY_LOW,
     high: float = settings.ANOMALY_HIGH,
     now: Column | None = None,
-    parsed: DataFrame | None = None,
 ) -> list[Column]:
-    """The ten fields of the normalised record, in publish order."""
-    return filled_fields(parsed) + [
+    """The ten fields of the normalised record, in publish order, over parsed uploads."""
+    return filled_fields() + [
         filled_timestamp(now).alias("timestamp"),
         reading_anomaly(low, high).alias("anomaly"),
         F.lit(site).alias("location"),

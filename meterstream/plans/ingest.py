@@ -65,13 +65,13 @@ def classify(
     ``json`` is the normalised record for every accepted body (the edge
     forwards those whatever their key); ``reason`` is NULL for publishable ones.
     With ``encode=False`` no record is built, for outputs that need only the
-    outcome: the deduplicating shuffle then carries just the kept columns.
+    outcome. Requests are deduplicated before parsing (``one_per_key``).
     """
     needed = list(dict.fromkeys([*keep, "upload_id", "body"]))
     parsed = U.with_reason(U.parse_bodies(one_per_key(requests, "upload_id", *needed)))
     columns = [*keep, "accepted", "reason", F.when(F.col("reason").isNull(), U.partition_key()).alias("partition_key")]
     if encode:
-        record = U.normalized_columns(site, low, high, now, parsed)
+        record = U.normalized_columns(site, low, high, now)
         json = encode_record(record, settings.NORMALIZED_FIELDS, variants=VARIANT_FIELDS)
         columns.append(F.when(F.col("accepted"), json).alias("json"))
     return parsed.select(*columns)

@@ -75,7 +75,7 @@ def uploads_to_warehouse(
     """
     requests = one_per_key(uploads, "upload_id", *REQUEST_COLUMNS)
     parsed = U.with_reason(U.parse_bodies(requests))
-    record = U.normalized_columns(site, low, high, now, parsed)
+    record = U.normalized_columns(site, low, high, now)
     staged = parsed.select(*REQUEST_COLUMNS, F.col("reason").alias("upload_reason"), *record)
     conformed = materialize(conform_normalized(staged, keep=(*REQUEST_COLUMNS, "upload_reason")))
     fits = conformed.filter(F.col("upload_reason").isNull() & F.col("reason").isNull())

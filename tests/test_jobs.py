@@ -196,3 +196,16 @@ def test_warehouse_conform_matches_rules(spark, tables):
             assert got == row, data
         else:
             assert rejects.get(seq) == reason, data
+
+
+def test_text_timestamp_matches_rules(spark, tables):
+    con = duckdb.connect()
+    raw = dict(con.sql(f"SELECT DISTINCT sequence, data FROM '{tables}/stream_records.parquet'").fetchall())
+    got = {r.sequence: r.timestamp for r in jobs.parse_readings_text_timestamp(spark, tables).collect()}
+    for seq, data in raw.items():
+        try:
+            obj = brute.parse_object(bytes(data).decode("utf-8"))
+        except UnicodeDecodeError:
+            obj = None
+        expected = brute.json_text(obj.get("timestamp")) if obj is not None else None
+        assert got[seq] == expected, data

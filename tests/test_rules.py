@@ -88,7 +88,7 @@ def test_anomaly_bounds_are_parameters(spark):
 def test_defaults_replace_missing_keys_only(spark):
     bodies = ["{}", '{"unit": null, "battery": null, "timestamp": null}', '{"unit": "", "battery": 0}', '{"battery": "92"}']
     parsed = U.parse_bodies(_upload_rows(spark, bodies))
-    cols = U.filled_fields(parsed) + [U.filled_timestamp(F.lit("2026-03-01 00:00:00").cast("timestamp")).alias("timestamp")]
+    cols = U.filled_fields() + [U.filled_timestamp(F.lit("2026-03-01 00:00:00").cast("timestamp")).alias("timestamp")]
     rows = parsed.orderBy("upload_id").select(*[F.to_json(c).alias(n) for c, n in zip(cols, ["device_type", "device_id", "reading", "unit", "battery", "status", "timestamp"])]).collect()
     assert rows[0].asDict() == {
         "device_type": '"unknown"', "device_id": '"unknown"', "reading": "null", "unit": '"L"', "battery": "-1", "status": '"unknown"', "timestamp": "1.7723232E9",
