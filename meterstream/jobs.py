@@ -408,3 +408,20 @@ def gateway_relay_load(spark: SparkSession, tables: str) -> DataFrame:
     """Requests, rejects and relayed requests per gateway."""
     classified = I.classify(_uploads(spark, tables), keep=("upload_id", "gateway_id", "route"), encode=False)
     return usage.gateway_load(classified)
+
+
+def warehouse_missing_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream records that fit the warehouse but have no equal row in it yet."""
+    fits = conform_to_warehouse(spark, tables)
+    warehouse = read_table(spark, tables, "warehouse_readings")
+    return usage.missing_from_warehouse(fits, warehouse)
+
+
+def units_by_device_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Normalised uploads per reported device type and unit, exposing units wrong for the type."""
+    return usage.units_by_type(normalize_uploads(spark, tables))
+
+
+def battery_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Each device's latest battery level on the keyed stream and whether it is below 20%."""
+    return usage.latest_battery(flatten_stream_records(spark, tables))

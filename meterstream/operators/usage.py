@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterstream import settings
+from meterstream.functions import json_text
 from meterstream.functions.times import device_time
 from meterstream.operators import readings as RD
 from meterstream.operators.dedupe import one_per_key
@@ -85,3 +86,40 @@ def gateway_load(classified: DataFrame) -> DataFrame:
             F.count(F.when(F.col("route") == settings.ROUTE_RELAY, F.lit(1))).alias("relayed"),
         )
     )
+
+
+def missing_from_warehouse(conformed: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Conformed stream records with no equal row in the warehouse (NULLs compare equal).
+
+    A shuffle anti-join on all ten columns; adaptive execution broadcasts the
+    warehouse side only when its measured size allows it.
+    """
+    condition = [conformed[c].eqNullSafe(warehouse[c]) for c in warehouse.columns]
+    return conformed.join(warehouse, condition, "left_anti")
+
+
+def units_by_type(normalized: DataFrame) -> DataFrame:
+    """Normalised records per reported device type and unit (text, grouped exactly)."""
+    return (
+        normalized.select(json_text(F.col("device_type")).alias("device_type"), json_text(F.col("unit")).alias("unit"))
+        .groupBy("device_type", "unit")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+
+
+def latest_battery(timed_batteries: DataFrame, low: int = 20) -> DataFrame:
+    """Per device: the battery of its latest record (highest sequence with a battery), and whether it is low.
+
+    ``max_by`` keeps one candidate per device and task on the map side, so a
+    device with a large share of the records never forms one large group.
+    """
+    with_battery = timed_batteries.filter(F.col("battery").isNotNull())
+    return (
+        with_battery.groupBy("device_id")
+        .agg(
+            F.max_by("battery", "sequence").alias("battery"),
+            F.max("sequence").alias("sequence"),
+            F.count(F.lit(1)).alias("records"),
+        )
+        .withColumn("low", F.col("battery") < F.lit(low))
+    )

@@ -209,3 +209,17 @@ def test_text_timestamp_matches_rules(spark, tables):
             obj = None
         expected = brute.json_text(obj.get("timestamp")) if obj is not None else None
         assert got[seq] == expected, data
+
+
+def test_domain_reports(spark, tables):
+    fits = jobs.conform_to_warehouse(spark, tables).count()
+    missing = jobs.warehouse_missing_records(spark, tables).count()
+    assert 0 <= missing <= fits
+    units = jobs.units_by_device_type(spark, tables).collect()
+    assert sum(r.records for r in units) == jobs.normalize_uploads(spark, tables).count()
+    battery = {r.device_id: r for r in jobs.battery_status(spark, tables).collect()}
+    flat = [r for r in jobs.flatten_stream_records(spark, tables).collect() if r.battery is not None]
+    latest = {}
+    for r in sorted(flat, key=lambda r: r.sequence):
+        latest[r.device_id] = r.battery
+    assert {d: r.battery for d, r in battery.items()} == latest
