@@ -411,7 +411,7 @@ def gateway_relay_load(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def warehouse_missing_records(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream records that fit the warehouse but have no equal row in it yet."""
+    """Stream records that fit the warehouse but whose reading is not in it yet."""
     fits = conform_to_warehouse(spark, tables)
     warehouse = read_table(spark, tables, "warehouse_readings")
     return usage.missing_from_warehouse(fits, warehouse)

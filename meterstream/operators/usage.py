@@ -88,14 +88,21 @@ def gateway_load(classified: DataFrame) -> DataFrame:
     )
 
 
+# A reading is identified by its device, its device time as sent and its value;
+# ingest_time and location change with every load.
+READING_IDENTITY = ("device_id", "timestamp", "reading")
+
+
 def missing_from_warehouse(conformed: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """Conformed stream records with no equal row in the warehouse (NULLs compare equal).
+    """Conformed stream records whose reading is not in the warehouse yet.
 
-    A shuffle anti-join on all ten columns; adaptive execution broadcasts the
-    warehouse side only when its measured size allows it.
+    Readings match on device, device time and value (NULLs compare equal). A
+    shuffle anti-join; adaptive execution broadcasts the warehouse side only
+    when its measured size allows it.
     """
-    condition = [conformed[c].eqNullSafe(warehouse[c]) for c in warehouse.columns]
-    return conformed.join(warehouse, condition, "left_anti")
+    stored = warehouse.select(*READING_IDENTITY).distinct()
+    condition = [conformed[c].eqNullSafe(stored[c]) for c in READING_IDENTITY]
+    return conformed.join(stored, condition, "left_anti")
 
 
 def units_by_type(normalized: DataFrame) -> DataFrame:
