@@ -223,3 +223,37 @@ def test_domain_reports(spark, tables):
     for r in sorted(flat, key=lambda r: r.sequence):
         latest[r.device_id] = r.battery
     assert {d: r.battery for d, r in battery.items()} == latest
+
+
+def test_receipt_summary_and_anomaly_rate(spark, tables):
+    summary = {(r.tier, r.route, r.status, r.message): r.requests for r in jobs.receipt_summary(spark, tables).collect()}
+    expected, rates = {}, {}
+    for _, tier, route, body in _uploads(tables).values():
+        accepted, reason = brute.classify(body)
+        if route == "/metrics/upload":
+            status, message = ("ok", None) if accepted else ("error", "invalid_json")
+        else:
+            status, message = ("ok", None) if reason is None else ("error", reason)
+        expected[(tier, route, status, message)] = expected.get((tier, route, status, message), 0) + 1
+        if accepted and reason is None:
+            obj = brute.parse_object(body)
+            dtype = brute.json_text(obj.get("device_type", "unknown"))
+            n, a = rates.get(dtype, (0, 0))
+            rates[dtype] = (n + 1, a + int(brute.anomaly(obj.get("reading", brute.ABSENT))))
+    assert summary == expected
+    got = {r.device_type: (r.records, r.anomalies, r.share) for r in jobs.anomaly_rate_by_device_type(spark, tables).collect()}
+    assert got == {k: (n, a, a / n) for k, (n, a) in rates.items()}
+
+
+def test_alerts_per_device(spark, tables):
+    alerts = jobs.alert_backfill(spark, tables).collect()
+    expected = {}
+    for r in alerts:
+        n, nan, top = expected.get(r.device_id, (0, 0, None))
+        if math.isnan(r.reading):
+            nan += 1
+        else:
+            top = r.reading if top is None else max(top, r.reading)
+        expected[r.device_id] = (n + 1, nan, top)
+    got = {r.device_id: (r.alerts, r.nan_alerts, r.max_reading) for r in jobs.alerts_per_device(spark, tables).collect()}
+    assert got == expected
