@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 _TYPE_NAMES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
 
-def json_type(v: Column) -> Column:
+def json_type(v: Column, schema: Column | None = None) -> Column:
     """JSON type name of a variant: string, number, boolean, null, array or object.
 
-    SQL NULL (an absent key) gives SQL NULL.
+    SQL NULL (an absent key) gives SQL NULL. ``schema`` is the value's
+    ``schema_of_variant`` when already computed.
     """
     names = F.create_map(*[F.lit(x) for kv in _TYPE_NAMES.items() for x in kv])
-    word = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    word = F.regexp_extract(F.schema_of_variant(v) if schema is None else schema, "^[A-Z]+", 0)
     return F.when(v.isNotNull(), F.coalesce(F.try_element_at(names, word), F.lit("number")))
 
 

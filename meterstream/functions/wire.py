@@ -17,20 +17,27 @@ _ENCODE_OPTIONS = {"ignoreNullFields": "false"}
 _WHOLE_DECIMAL = r"^DECIMAL\((\d|1[0-5]),0\)$"
 
 
-def keep_fraction(v: Column) -> Column:
-    """The variant, with a number sent as 92.0 turned into a double so it encodes as 92.0."""
-    whole = F.schema_of_variant(v).rlike(_WHOLE_DECIMAL)
+def keep_fraction(v: Column, schema: Column | None = None) -> Column:
+    """The variant, with a number sent as 92.0 turned into a double so it encodes as 92.0.
+
+    ``schema`` is the value's ``schema_of_variant`` when already computed.
+    """
+    whole = (F.schema_of_variant(v) if schema is None else schema).rlike(_WHOLE_DECIMAL)
     return F.when(whole, F.try_variant_get(v, "$", "double").cast("variant")).otherwise(v)
 
 
-def encode_record(columns: Sequence[Column], names: Sequence[str], variants: Sequence[str] = ()) -> Column:
+def encode_record(columns: Sequence[Column], names: Sequence[str], schemas: dict[str, Column] | None = None) -> Column:
     """JSON object text with the given fields in order, nulls written as null.
 
     VARIANT fields are written with their own JSON type; SQL NULL is written as
-    null, so no key is ever omitted. Fields named in ``variants`` go through
-    ``keep_fraction`` so that a number sent with a fraction stays a non-integer.
+    null, so no key is ever omitted. Fields with an entry in ``schemas`` (their
+    sent value's ``schema_of_variant``) go through ``keep_fraction`` so that a
+    number sent with a fraction stays a non-integer.
     """
-    fields = [(keep_fraction(c) if n in variants else c).alias(n) for c, n in zip(columns, names, strict=True)]
+    schemas = schemas or {}
+    fields = [
+        (keep_fraction(c, schemas[n]) if n in schemas else c).alias(n) for c, n in zip(columns, names, strict=True)
+    ]
     return F.to_json(F.struct(*fields), _ENCODE_OPTIONS)
 
 

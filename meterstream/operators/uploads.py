@@ -22,12 +22,14 @@ def parse_bodies(uploads: DataFrame, body: str = "body") -> DataFrame:
     """Add ``accepted``, ``fields`` (the upload keys as VARIANT) and derived columns.
 
     Derived once per row, in their own projections, because several rules
-    read them: ``kind_<key>`` (each key's JSON type), ``reading_text`` (the
-    trimmed reading when it is a string) and ``reading_value`` (the reading
-    converted to a number, NULL when it cannot be).
+    read them: ``schema_<key>`` (each value's schema_of_variant), ``kind_<key>``
+    (its JSON type), ``reading_text`` (the trimmed reading when it is a
+    string) and ``reading_value`` (the reading converted to a number, NULL
+    when it cannot be).
     """
     parsed = parse_object(uploads, F.col(body), settings.UPLOAD_KEYS)
-    parsed = parsed.select("*", *[json_type(field(k)).alias(f"kind_{k}") for k in settings.UPLOAD_KEYS])
+    parsed = parsed.select("*", *[F.schema_of_variant(field(k)).alias(f"schema_{k}") for k in settings.UPLOAD_KEYS])
+    parsed = parsed.select("*", *[json_type(field(k), F.col(f"schema_{k}")).alias(f"kind_{k}") for k in settings.UPLOAD_KEYS])
     reading = field("reading")
     parsed = parsed.withColumn(
         "reading_text", F.when(kind("reading") == "string", trimmed_text(F.variant_get(reading, "$", "string")))

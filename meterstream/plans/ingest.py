@@ -72,7 +72,7 @@ def classify(
     columns = [*keep, "accepted", "reason", F.when(F.col("reason").isNull(), U.partition_key()).alias("partition_key")]
     if encode:
         record = U.normalized_columns(site, low, high, now)
-        json = encode_record(record, settings.NORMALIZED_FIELDS, variants=VARIANT_FIELDS)
+        json = encode_record(record, settings.NORMALIZED_FIELDS, {k: F.col(f"schema_{k}") for k in VARIANT_FIELDS})
         columns.append(F.when(F.col("accepted"), json).alias("json"))
     return parsed.select(*columns)
 
