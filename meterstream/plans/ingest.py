@@ -77,6 +77,11 @@ def classify(
     return parsed.select(*columns)
 
 
+def for_checkpoint(classified: DataFrame) -> DataFrame:
+    """Classified requests as stored for the outputs: bodies kept only where quarantined."""
+    return classified.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+
+
 def published_records(classified: DataFrame, shards: int = settings.SHARD_COUNT) -> DataFrame:
     """Keyed-log rows of the publishable requests."""
     ok = classified.filter(F.col("reason").isNull()).select(
@@ -99,7 +104,7 @@ def upload_ingest_job(
 ) -> DataFrame:
     """Direct-route uploads: publish good records, quarantine bad ones, return the receipts."""
     direct = uploads.filter(F.col("route") == settings.ROUTE_DIRECT)
-    classified = materialize(classify(direct, site, low, high, now))
+    classified = materialize(for_checkpoint(classify(direct, site, low, high, now)))
     keyed_log.publish(published_records(classified, shards), tables.log)
     append_once(R.quarantine(classified), tables.quarantine, "upload_id")
     receipts = R.direct_receipts(classified)
@@ -124,7 +129,7 @@ def edge_relay(
     classified requests and its answers.
     """
     relay = uploads.filter(F.col("route") == settings.ROUTE_RELAY)
-    edge = materialize(classify(relay, site, low, high, now))
+    edge = materialize(for_checkpoint(classify(relay, site, low, high, now)))
     answers = R.relay_receipts(edge)
     append_once(answers, tables.edge_receipts, "upload_id")
     append_once(R.quarantine(edge.filter(~F.col("accepted"))), tables.quarantine, "upload_id")
