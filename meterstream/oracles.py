@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports whose result plain SQL states exactly.
+"""SQL (DuckDB dialect) stating the result of the reports that plain SQL can state exactly.
 
 Each constant is written over tables registered under their own names and
 returns the same rows as the job of the same name.

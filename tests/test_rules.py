@@ -18,7 +18,7 @@ def _upload_rows(spark, bodies):
     return spark.createDataFrame(rows, "upload_id bigint, received_at timestamp, tier string, route string, gateway_id string, body string")
 
 
-# Reading values and the normaliser's verdicts: (JSON text, converted value or None, anomaly).
+# Reading values and the normaliser's results: (JSON text, converted value or None, anomaly).
 READING_TABLE = [
     ("0", 0.0, False),
     ("15.7", 15.7, False),
