@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterstream import schemas, settings
 from meterstream.functions import shard_of
+from meterstream.functions.payloads import with_struct_fields
 from meterstream.operators import readings as RD
 from meterstream.operators import receipts as R
 from meterstream.operators import reports
@@ -279,10 +280,15 @@ def publish_keyed_log(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, tables: str) -> DataFrame:
-    """Shard of every partition key of publishable uploads, with its record count."""
+    """Shard of every partition key of publishable uploads, with its record count.
+
+    Keys are counted first and hashed once each; the shard is computed behind
+    a generator so that filters the optimizer infers on it stay above the count.
+    """
     keys = I.classify(_uploads(spark, tables), keep=("upload_id",), encode=False).filter(F.col("reason").isNull())
     counted = keys.groupBy("partition_key").agg(F.count(F.lit(1)).alias("records"))
-    return counted.select("partition_key", shard_of(F.col("partition_key"), settings.SHARD_COUNT).alias("shard"), "records")
+    sharded = with_struct_fields(counted, F.struct(shard_of(F.col("partition_key"), settings.SHARD_COUNT).alias("shard")))
+    return sharded.select("partition_key", "shard", "records")
 
 
 def shard_load(spark: SparkSession, tables: str) -> DataFrame:
