@@ -35,7 +35,7 @@ from meterstream.sources.sinks import append_once, materialize, read_if_exists
 from meterstream.sources.tables import read_table, table_stream
 from meterstream.streaming import alert_stream as AS
 from meterstream.streaming import jobs as SJ
-from meterstream.streaming.runner import AVAILABLE_NOW, keyed_stream, run_to_end
+from meterstream.streaming.runner import AVAILABLE_NOW, run_to_end
 
 ALERT_COLUMNS = ("sequence",) + schemas.READING_FIELDS
 
@@ -68,13 +68,14 @@ def _streamed(spark: SparkSession, tables: str, name: str) -> DataFrame:
 # Keyed stream: decode, parse, flatten, alert.
 
 
-def read_keyed_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Subscribe to the stream from the earliest record and copy it unchanged."""
+def read_keyed_stream(spark: SparkSession, tables: str, start: str = "earliest") -> DataFrame:
+    """Subscribe to the stream ('earliest' or 'latest') and copy what it delivers unchanged."""
     run = run_folder(spark, "read_keyed_stream")
-    out = os.path.join(run, "records")
-    records = keyed_stream(spark, tables, schemas.STREAM_RECORDS, "parquet", {"pathGlobFilter": "stream_records.parquet"})
-    run_to_end(SJ.stream_copy(records, out, os.path.join(run, "checkpoint"), AVAILABLE_NOW))
-    return spark.read.schema(schemas.STREAM_RECORDS).parquet(out)
+    out, checkpoint = os.path.join(run, "records"), os.path.join(run, "checkpoint")
+    options = {"pathGlobFilter": "stream_records.parquet"}
+    records = AS.subscribe(spark, tables, schemas.STREAM_RECORDS, checkpoint, start, "parquet", options)
+    run_to_end(SJ.stream_copy(records, out, checkpoint, AVAILABLE_NOW))
+    return read_if_exists(spark, out, schemas.STREAM_RECORDS)
 
 
 def decode_stream_bytes(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,7 +21,7 @@ from meterstream.operators import receipts as R
 from meterstream.operators import uploads as U
 from meterstream.operators.dedupe import REQUEST_COLUMNS, one_per_key
 from meterstream.sources import keyed_log
-from meterstream.sources.forward import TableIntake
+from meterstream.sources.forward import ForwardTarget, TableIntake
 from meterstream.sources.sinks import append_once, materialize
 
 # Normalised fields that hold the sent JSON value as a VARIANT.
@@ -115,7 +115,7 @@ def upload_ingest_job(
 def edge_relay(
     uploads: DataFrame,
     tables: IngestTables,
-    target=None,
+    target: ForwardTarget | None = None,
     site: str = settings.DEFAULT_SITE,
     low: float = settings.ANOMALY_LOW,
     high: float = settings.ANOMALY_HIGH,

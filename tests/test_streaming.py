@@ -161,3 +161,14 @@ def test_reruns_load_and_publish_nothing_twice(spark, tmp_path):
     I.relay_ingest_job(uploads, out)
     assert keyed_log.read_log(spark, out.log).count() == 3
     assert spark.read.parquet(out.edge_receipts).count() == 5
+
+
+def test_subscribe_latest_keeps_its_start(spark, tmp_path):
+    landing, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    _land(_records(spark, PAYLOADS), landing)
+    for new_start in (None, 10):
+        if new_start is not None:
+            _land(_records(spark, PAYLOADS, start=new_start), landing)
+        records = AS.subscribe(spark, landing, RECORD_DDL, ckpt, start="latest")
+        run_to_end(AS.alert_stream(records, sink, ckpt, trigger=AVAILABLE_NOW, print_rows=0))
+    assert _alerts(spark, sink) == [10, 12, 13]
