@@ -1,5 +1,7 @@
 """Streaming jobs equal their batch counterparts across micro-batches and restarts."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from meterstream import schemas
@@ -172,3 +174,18 @@ def test_subscribe_latest_keeps_its_start(spark, tmp_path):
         records = AS.subscribe(spark, landing, RECORD_DDL, ckpt, start="latest")
         run_to_end(AS.alert_stream(records, sink, ckpt, trigger=AVAILABLE_NOW, print_rows=0))
     assert _alerts(spark, sink) == [10, 12, 13]
+
+
+def test_keyed_log_is_partitioned_by_shard(spark, tmp_path):
+    out = I.IngestTables.under(str(tmp_path / "out"))
+    bodies = ['{"device_id": "WM%d", "reading": %d}' % (i % 7, i) for i in range(40)] + ["{}", "{}"]
+    I.upload_ingest_job(_uploads(spark, bodies), out)
+    folders = sorted(p for p in os.listdir(out.log) if p.startswith("shard="))
+    assert folders and all(p.split("=")[1].isdigit() for p in folders)
+    per_key = {}
+    for folder in folders:
+        files = spark.read.schema("upload_id bigint, sequence bigint, partition_key string, data binary").parquet(os.path.join(out.log, folder))
+        for row in files.collect():
+            per_key.setdefault(row.partition_key, set()).add(folder)
+    assert all(len(f) == 1 for f in per_key.values())
+    assert per_key["unknown"] == {f"shard={brute.shard('unknown')}"}
