@@ -43,3 +43,9 @@ READ_KEYED_STREAM = """
 SELECT sequence, shard, partition_key, data, arrival_time
 FROM stream_records
 """
+
+# Each stream record's bytes as UTF-8 text, or valid = false and NULL text.
+DECODE_STREAM_BYTES = """
+SELECT DISTINCT sequence, try(decode(data)) IS NOT NULL AS valid, try(decode(data)) AS text
+FROM stream_records
+"""

@@ -142,6 +142,7 @@ ORACLES = {
     "stream_redelivery_report": oracles.STREAM_REDELIVERY_REPORT,
     "upload_retry_report": oracles.UPLOAD_RETRY_REPORT,
     "read_keyed_stream": oracles.READ_KEYED_STREAM,
+    "decode_stream_bytes": oracles.DECODE_STREAM_BYTES,
 }
 
 
