@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
-import numpy as np
 from tokenizers import Tokenizer
 
-_SPACES = re.compile("[ \n]+")
-
 #: Distinct words remembered by each Python worker before it starts afresh.
 REMEMBERED = 500_000
 
@@ -31,15 +28,15 @@ class WordEncoder:
             raise ValueError("this tokenizer keeps white space; its texts cannot be encoded word by word")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        words = [_SPACES.split(t) if t else [] for t in texts]
+        """The ids of each text as unsigned 32-bit integers in the machine's byte order; a null text has none."""
+        words = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
         new = list(set(chain.from_iterable(words)).difference(self.known))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
