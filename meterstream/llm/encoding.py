@@ -2,42 +2,100 @@
 
 from __future__ import annotations
 
-from array import array
+import os
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Distinct words remembered by each Python worker before it starts afresh.
-REMEMBERED = 500_000
+#: Distinct words in each of the two generations that a Python worker remembers.
+REMEMBERED = 400_000
+
+#: Signs that are encoded on their own where they close a word after a letter or digit.
+_ENDINGS = ".,;:!?*%#$&"
+
+#: Byte-level vocabularies write the bytes that do not print as the letters from 256 on.
+_UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_UNPRINTED)}
 
 
 class WordEncoder:
-    """Token ids of texts for tokenizers that drop white space and never join across it.
+    """Token ids of texts for tokenizers that drop white space and case and never join across spaces.
 
-    Cutting a text at spaces and line ends then gives the ids of the whole
-    text, and the words that come again are looked up. No result depends on
-    what is remembered.
+    Cutting a text at spaces and line ends, and words before their closing
+    punctuation, then gives the ids of the whole text, and the words that come
+    again are looked up. No result depends on what is remembered.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
-        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a b\na", "a", "b", "a")]
-        if ids[0] != ids[1] + ids[2] + ids[3]:
-            raise ValueError("this tokenizer keeps white space; its texts cannot be encoded word by word")
+        self.older: dict[str, bytes] = {}
+        for whole, parts in [("a b\na", ("a", "b", "a")), ("Ab", ("ab",)), *((f"a{c}{c}", ("a", c + c)) for c in _ENDINGS)]:
+            if self._ids(whole) != b"".join(map(self._ids, parts)):
+                raise ValueError("this tokenizer keeps case or joins white space or punctuation to words; it cannot encode word by word")
+        self.plain = all(self._ids(w) == self._plain_ids(w) for w in ("a", "the", "zebra", "é", "größe"))
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _plain_ids(self, word: str) -> bytes:
+        """A word of lower-case Latin letters needs no normalising or cutting before a byte-level model."""
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as unsigned 32-bit integers in the machine's byte order; a null text has none."""
-        words = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
+    def _learn(self, word: str) -> bytes:
+        known = self.known
+        stem = word.rstrip(_ENDINGS)
+        if not stem[-1:].isalnum():
+            stem = word
+        latin = max(stem) < "\u0250"  # composed letters only
+        low = stem.lower() if latin else stem
+        ids = known.get(low)
+        if ids is None:
+            ids = self.older.get(low)
+            if ids is None:
+                ids = self._plain_ids(low) if self.plain and latin and low.isalpha() else self._ids(stem)
+            known[low] = ids
+        if len(stem) < len(word):
+            ending = word[len(stem) :]
+            if ending not in known:
+                known[ending] = self._ids(ending)
+            ids += known[ending]
+        known[word] = ids
+        return ids
+
+    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        """Where each text's words begin, each word's place among the distinct ones, and those words' ids."""
         if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+            self.older, self.known = self.known, {"": b""}
+        lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = lists.flatten().dictionary_encode()
+        known, learn = self.known.get, self._learn
+        found = [ids if (ids := known(w)) is not None else learn(w) for w in words.dictionary.to_pylist()]
+        first = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
+        return first[:-1], words.indices.to_numpy(), np.fromiter(map(len, found), np.int64, len(found)) // 4, found
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of ids of each text; a null text has none."""
+        if not len(texts):
+            return np.empty(0, np.int64)
+        first, word, sizes, _ = self._words(texts)
+        return np.add.reduceat(sizes[word], first)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each text, and all ids in order."""
+        if not len(texts):
+            return np.empty(0, np.int64), np.empty(0, np.int32)
+        first, word, sizes, found = self._words(texts)
+        starts = np.cumsum(sizes) - sizes
+        each = sizes[word]
+        place = np.repeat(starts[word] - (np.cumsum(each) - each), each) + np.arange(each.sum())
+        return np.add.reduceat(each, first), np.frombuffer(b"".join(found), "<i4")[place]
 
 
 @lru_cache(maxsize=1)

@@ -57,10 +57,10 @@ def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            sizes = []
-            for at in range(0, len(batch), 1000):
-                sizes += [len(e) // 4 for e in encoder.encode(batch.column("text").slice(at, 1000).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "source", "cluster")] + [pa.array(sizes, pa.int64())], ["doc_id", "source", "cluster", "n_tokens"])
+            for at in range(0, len(batch), 2000):
+                part = batch.slice(at, 2000)
+                sizes = pa.array(encoder.count(part.column("text")), pa.int64())
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "source", "cluster")), sizes], ["doc_id", "source", "cluster", "n_tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), cluster.alias("cluster"), "text")
     return rows.mapInArrow(count, "doc_id long, source string, cluster long, n_tokens long")

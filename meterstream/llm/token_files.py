@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterstream.llm.encoding import word_encoder
 
-SCHEMA = "doc_id long, part int, start_in_part long, tokens array<int>"
+SCHEMA = "doc_id long, part int, start_in_part long, n_tokens int, tokens array<int>"
 ORC_OPTIONS = {
     "orc.create.index": "true",
     "orc.row.index.stride": "2000",
@@ -38,7 +38,6 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, text:
     doc_id; each row notes its file's place in that order and how many ids
     come before it in the file.
     """
-    end = np.array([end_id], "<u4").tobytes()
     rows = docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text")).repartitionByRange("doc_id")
     rows = rows.sortWithinPartitions("doc_id", "text").select("doc_id", F.spark_partition_id().alias("part"), "text")
 
@@ -47,12 +46,18 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, text:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                ids = [e + end for e in encoder.encode(part.column("text").to_pylist())]
-                offsets = np.append(0, np.cumsum([len(i) // 4 for i in ids]))
-                tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                sizes, ids = encoder.encode(part.column("text"))
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
+                offsets = np.append(0, np.cumsum(sizes + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("part"), pa.array(before + offsets[:-1]), tokens],
-                    ["doc_id", "part", "start_in_part", "tokens"],
+                    [
+                        part.column("doc_id"),
+                        part.column("part"),
+                        pa.array(before + offsets[:-1]),
+                        pa.array(sizes + 1, pa.int32()),
+                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32))),
+                    ],
+                    ["doc_id", "part", "start_in_part", "n_tokens", "tokens"],
                 )
                 before += int(offsets[-1])
 
@@ -81,7 +86,7 @@ def token_digest(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*kept, pa.array(np.diff(cuts).astype(np.int64)), pa.array(sums, pa.int64())], ["doc_id", "part", "start_in_part", "n_tokens", "ids_crc32"])
 
     rows = read_tokens(spark, path).mapInArrow(digest, "doc_id long, part int, start_in_part long, n_tokens long, ids_crc32 long")
-    last = read_tokens(spark, path).select("part", (F.col("start_in_part") + F.size("tokens")).alias("ids"))
+    last = read_tokens(spark, path).select("part", (F.col("start_in_part") + F.col("n_tokens")).alias("ids"))
     before = F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     files = last.groupBy("part").agg(F.max("ids").alias("ids")).select("part", F.coalesce(before, F.lit(0)).alias("before"))
     placed = rows.join(F.broadcast(files), "part")  # a row for each file
