@@ -50,9 +50,8 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
 
 
 def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id, source, n_tokens and a digest of the plain text that copies share; null texts have no tokens."""
-    plain = F.lower(F.regexp_replace("text", r"\s+", " "))
-    cluster = F.when(F.length(F.trim(plain)) > 0, F.xxhash64(plain))
+    """doc_id, source, n_tokens and a digest of the text as the cluster of its copies; null texts have no tokens."""
+    cluster = F.when(F.col("text") != "", F.xxhash64("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
@@ -96,5 +95,5 @@ def pack(lengths: DataFrame, capacity: int = 2048, group_size: int = 4096) -> Da
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Pack whole documents by their token counts; documents with the same plain text count as duplicates."""
+    """Pack whole documents by their token counts; documents with the same text count as duplicates."""
     return pack(token_lengths(docs, tokenizer), capacity)
