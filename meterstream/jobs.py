@@ -32,7 +32,7 @@ from meterstream.plans import warehouse_load as W
 from meterstream.session import run_folder
 from meterstream.sources import keyed_log
 from meterstream.sources.sinks import append_once, materialize, read_if_exists
-from meterstream.sources.tables import read_table, table_stream
+from meterstream.sources.tables import read_table, stream_location, table_stream
 from meterstream.streaming import alert_stream as AS
 from meterstream.streaming import jobs as SJ
 from meterstream.streaming.runner import AVAILABLE_NOW, run_to_end
@@ -62,7 +62,7 @@ def _accepted(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _streamed(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return table_stream(spark, tables, name, pattern=f"{name}.parquet")
+    return table_stream(spark, tables, name)
 
 
 # Keyed stream: decode, parse, flatten, alert.
@@ -72,8 +72,8 @@ def read_keyed_stream(spark: SparkSession, tables: str, start: str = "earliest")
     """Subscribe to the stream ('earliest' or 'latest') and copy what it delivers unchanged."""
     run = run_folder(spark, "read_keyed_stream")
     out, checkpoint = os.path.join(run, "records"), os.path.join(run, "checkpoint")
-    options = {"pathGlobFilter": "stream_records.parquet"}
-    records = AS.subscribe(spark, tables, schemas.STREAM_RECORDS, checkpoint, start, "parquet", options)
+    path, options = stream_location(spark, tables, "stream_records")
+    records = AS.subscribe(spark, path, schemas.STREAM_RECORDS, checkpoint, start, "parquet", options)
     run_to_end(SJ.stream_copy(records, out, checkpoint, AVAILABLE_NOW))
     return read_if_exists(spark, out, schemas.STREAM_RECORDS)
 

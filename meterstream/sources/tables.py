@@ -1,8 +1,7 @@
 """Read the pipeline's tables with declared schemas, in batch or as streams.
 
-A table is a Parquet path. Streams over a folder of Parquet files pick up
-files as they land; ``table_stream`` with ``pattern`` reads a single named
-table out of a folder holding several.
+A table is a Parquet file or a folder of part files. Streams pick up files as
+they land.
 """
 
 from __future__ import annotations
@@ -31,21 +30,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, dict[str, str]]:
+    """Path and options under which a file stream delivers one table.
+
+    A table stored as a folder of part files is streamed from that folder. A
+    file stream needs a folder, so a single-file table is picked out of its
+    parent by name.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table_path(folder, name), {}
+    return folder, {"pathGlobFilter": f"{name}.parquet"}
+
+
 def table_stream(
     spark: SparkSession,
     folder: str,
     name: str,
-    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of a table folder with the table's declared schema.
-
-    ``pattern`` (a glob such as ``meter_uploads.parquet``) selects files when
-    the folder holds other tables too.
-    """
-    reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
+    """Stream the table ``<folder>/<name>.parquet`` with its declared schema."""
+    path, options = stream_location(spark, folder, name)
+    reader = spark.readStream.format("parquet").schema(SCHEMAS[name]).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(path)
