@@ -32,18 +32,27 @@ def _strip_fraction_zeros(text: Column) -> Column:
     return F.regexp_replace(text, r"\.?0+$", "")
 
 
+def _without_exponent(text: Column) -> Column:
+    """Double text such as 1.25E-13 in plain decimal notation; other text as it is."""
+    sign, lead, rest, power = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5))
+    rest, power = F.when(rest == "0", "").otherwise(rest), power.try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), lead, rest)
+    whole = F.concat(sign, lead, F.rpad(rest, power, "0"))
+    mixed = F.concat(sign, lead, F.substring(rest, F.lit(1), power), F.lit("."), F.substring(rest, power + 1, F.length(rest)))
+    return F.when(power.isNull(), text).when(power < 0, small).when(power >= F.length(rest), whole).otherwise(mixed)
+
+
 def plain_number_text(x: Column, exact: Column | None = None) -> Column:
     """Plain decimal text of a number, the shortest that reads back to the same value.
 
     ``exact`` is the same number as DECIMAL(38, 12) when it is known exactly
     (a JSON number kept as a decimal); otherwise the double is converted,
-    which keeps the digits of its shortest representation. Values that have
-    no exact plain form within 26 integer and 12 fraction digits (NaN,
-    infinities, 1e-30, 1e300) keep Spark's double text.
+    which keeps the digits of its shortest representation. NaN and the
+    infinities keep Spark's text.
     """
     d = exact if exact is not None else x.try_cast("decimal(38,12)")
     ok = d.isNotNull() & (d.cast("double") == x)
-    return F.when(ok, _strip_fraction_zeros(d.cast("string"))).otherwise(x.cast("string"))
+    return F.when(ok, _strip_fraction_zeros(d.cast("string"))).otherwise(_without_exponent(x.cast("string")))
 
 
 def json_text(v: Column, t: Column | None = None) -> Column:

@@ -16,9 +16,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterstream.operators.spread import spread
 
-_CHECK = "__meterstream_check"
+CHECK = "__meterstream_check"
 
 # Bare tokens the JSON reader would take as numbers but that are not among
 # the allowed NaN, Infinity and -Infinity.
@@ -27,11 +26,14 @@ _NONSTANDARD_LITERAL = r"[\[:,]\s*(\+INF|-INF|\+Infinity|[+-]NaN)\s*[,}\]]"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
-def _nonstandard(body: Column) -> Column:
-    return F.when(
-        body.contains("INF") | body.contains("NaN") | body.contains("+Inf"),
-        body.rlike(_NONSTANDARD_LITERAL),
-    ).otherwise(F.lit(False))
+# A string literal, closed or not.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"?'
+
+
+def _nonstandard(body: Column, pattern: str = _NONSTANDARD_LITERAL) -> Column:
+    """Whether such a token stands in the body outside its strings."""
+    suspect = body.contains("INF") | body.contains("NaN") | body.contains("+Inf")
+    return F.when(suspect, F.regexp_replace(body, "(?s)" + _STRING, '""').rlike(pattern)).otherwise(F.lit(False))
 
 
 def parse_object(df: DataFrame, body: Column, keys: Iterable[str]) -> DataFrame:
@@ -39,21 +41,21 @@ def parse_object(df: DataFrame, body: Column, keys: Iterable[str]) -> DataFrame:
 
     ``fields`` is a struct holding each requested key as a VARIANT: SQL NULL
     when the key is absent, a JSON null variant when it is present with null.
-    Keys compare case-sensitively. The body is parsed once per row, after a
-    small input has been spread over all cores.
+    Keys compare case-sensitively. The body is parsed once per row.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last repeated key wins at any depth
     keys = list(keys)
     tag = F.xxhash64(body)
-    wrapped = F.concat(F.lit("["), body, F.lit(',{"' + _CHECK + '":'), tag.cast("string"), F.lit("}]"))
-    element = ", ".join(f"`{k}`: variant" for k in keys) + f", `{_CHECK}`: bigint"
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"' + CHECK + '":'), tag.cast("string"), F.lit("}]"))
+    element = ", ".join(f"`{k}`: variant" for k in keys) + f", `{CHECK}`: bigint"
     parsed = F.from_json(wrapped, f"array<struct<{element}>>", _OPTIONS)
     staged = with_struct_fields(
-        spread(df), F.struct(parsed.alias("_parsed"), tag.alias("_tag"), _nonstandard(body).alias("_nonstandard"))
+        df, F.struct(parsed.alias("_parsed"), tag.alias("_tag"), _nonstandard(body).alias("_nonstandard"))
     )
     arr = F.col("_parsed")
     first = F.get(arr, 0)
     accepted = F.coalesce(
-        (F.size(arr) == 2) & (F.get(arr, 1)[_CHECK] == F.col("_tag")) & first.isNotNull() & ~F.col("_nonstandard"),
+        (F.size(arr) == 2) & (F.get(arr, 1)[CHECK] == F.col("_tag")) & first.isNotNull() & ~F.col("_nonstandard"),
         F.lit(False),
     )
     staged = staged.withColumn("accepted", accepted)
@@ -84,10 +86,7 @@ def is_json(body: Column) -> Column:
     tag = F.xxhash64(body)
     wrapped = F.concat(F.lit("["), body, F.lit(',"'), tag.cast("string"), F.lit('"]'))
     parsed = F.from_json(wrapped, "array<string>", _OPTIONS)
-    nonstandard = _nonstandard(body) | F.when(
-        body.contains("INF") | body.contains("NaN") | body.contains("+Inf"),
-        body.rlike(r"^\s*(\+INF|-INF|\+Infinity|[+-]NaN)\s*$"),
-    ).otherwise(F.lit(False))
+    nonstandard = _nonstandard(body) | _nonstandard(body, r"^\s*(\+INF|-INF|\+Infinity|[+-]NaN)\s*$")
     return F.coalesce((F.size(parsed) == 2) & (F.get(parsed, 1) == tag.cast("string")) & ~nonstandard, F.lit(False))
 
 

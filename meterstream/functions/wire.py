@@ -11,10 +11,10 @@ _ENCODE_OPTIONS = {"ignoreNullFields": "false"}
 
 
 # A VARIANT keeps 92.0 as the whole decimal 92, which JSON would spell as the
-# integer 92. Integer literals this short are stored as BIGINT, so a whole
-# DECIMAL of at most 15 digits always came from a number written with a
+# integer 92. An integer literal is stored as BIGINT wherever it fits one, so a
+# whole DECIMAL that fits a BIGINT always came from a number written with a
 # fraction; it is re-encoded as a double to keep that spelling.
-_WHOLE_DECIMAL = r"^DECIMAL\((\d|1[0-5]),0\)$"
+_WHOLE_DECIMAL = r"^DECIMAL\(\d+,0\)$"
 
 
 def keep_fraction(v: Column, schema: Column | None = None) -> Column:
@@ -22,7 +22,7 @@ def keep_fraction(v: Column, schema: Column | None = None) -> Column:
 
     ``schema`` is the value's ``schema_of_variant`` when already computed.
     """
-    whole = (F.schema_of_variant(v) if schema is None else schema).rlike(_WHOLE_DECIMAL)
+    whole = (F.schema_of_variant(v) if schema is None else schema).rlike(_WHOLE_DECIMAL) & F.try_variant_get(v, "$", "bigint").isNotNull()
     return F.when(whole, F.try_variant_get(v, "$", "double").cast("variant")).otherwise(v)
 
 

@@ -1,20 +1,13 @@
 """One row per request or record.
 
 The tables promise that rows equal in their key (upload_id, sequence) are
-copies in full, and copies are rare. So instead of shuffling every row to
-deduplicate it, the keys are counted (a shuffle of keys only, combined on the
-map side), rows whose key occurs once are kept where they are by an anti-join
-against the repeated keys, and only rows with repeated keys are deduplicated.
-The repeated-key set is broadcast by adaptive execution when its measured
-size is small; when it is not, the join falls back to a shuffle join. A key
-repeated many times (even a third of all rows) is combined on the map side
-of the deduplication.
+copies in full, so the distinct rows are one per key: one scan, and one
+shuffle after copies within a task have been combined.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 REQUEST_COLUMNS = ("upload_id", "received_at", "tier", "route", "body")
 RECORD_COLUMNS = ("sequence", "data")
@@ -25,13 +18,4 @@ def one_per_key(df: DataFrame, key: str, *columns: str) -> DataFrame:
 
     Rows equal in ``key`` must be equal in ``columns``.
     """
-    rows = df.select(*columns) if columns else df
-    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1).select(key)
-    once = rows.join(repeated, key, "left_anti")
-    copies = rows.join(repeated, key, "left_semi").distinct()
-    return once.unionByName(copies)
-
-
-def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
-    """Distinct rows of ``columns`` (a hash aggregate combined on the map side)."""
-    return (df.select(*columns) if columns else df).distinct()
+    return (df.select(*dict.fromkeys([key, *columns])) if columns else df).distinct().select(*(columns or df.columns))

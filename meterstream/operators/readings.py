@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType, VariantType
 
 from meterstream import schemas, settings
 from meterstream.functions import decode_bytes, json_text, valid_utf8
-from meterstream.functions.payloads import with_struct_fields
-from meterstream.operators.spread import spread
+from meterstream.functions.payloads import CHECK, with_struct_fields
 
 # Strict JSON: single-quoted text is not a JSON object.
 _PARSE_OPTIONS = {"allowSingleQuotes": "false"}
@@ -25,20 +24,29 @@ def _null_record(schema: StructType):
 
 
 def parse_record(data_col: str = "data", schema: StructType = schemas.READING, text: bool = False):
-    """Typed record parsed permissively from the bytes; unreadable data gives all-null fields.
+    """Typed record parsed permissively from the bytes; data that is not one JSON object gives all-null fields.
 
     A field whose JSON value does not fit its type is nulled on its own; keys
     match exactly and a repeated key keeps its last value. With ``text`` the
     column already holds JSON text instead of bytes.
     """
     source = F.col(data_col) if text else decode_bytes(F.col(data_col))
-    parsed = F.from_json(source, schema, _PARSE_OPTIONS)
-    return F.coalesce(parsed, _null_record(schema))
+    tag = F.xxhash64(source)
+    wrapped = F.concat(F.lit("["), source, F.lit(f',{{"{CHECK}":'), tag.cast("string"), F.lit("}]"))
+    parsed = F.from_json(wrapped, ArrayType(StructType([*schema.fields, StructField(CHECK, LongType())])), _PARSE_OPTIONS)
+
+    def single(items: Column) -> Column:
+        first = F.get(items, 0)
+        one = (F.size(items) == 2) & (F.get(items, 1)[CHECK] == tag) & first.isNotNull()
+        return F.when(one, F.struct(*[first[f.name].alias(f.name) for f in schema.fields]))
+
+    # The lambda holds the parse once, however often its result is read.
+    return F.coalesce(F.get(F.transform(F.array(parsed), single), 0), _null_record(schema))
 
 
 def parse_readings(records: DataFrame, schema: StructType = schemas.READING, keep: tuple[str, ...] = ("sequence",)) -> DataFrame:
     """``keep`` columns plus ``record``, the typed reading struct."""
-    return spread(records.select(*_with_data(keep))).select(*keep, parse_record("data", schema).alias("record"))
+    return records.select(*_with_data(keep)).select(*keep, parse_record("data", schema).alias("record"))
 
 
 def flatten(parsed: DataFrame, keep: tuple[str, ...] = ("sequence",)) -> DataFrame:
@@ -55,7 +63,7 @@ def readings(records: DataFrame, keep: tuple[str, ...] = ("sequence",)) -> DataF
 
     ``keep`` lists stream columns carried in front of the nine typed fields.
     """
-    parsed = with_struct_fields(spread(records.select(*_with_data(keep))), parse_record("data"))
+    parsed = with_struct_fields(records.select(*_with_data(keep)), parse_record("data"))
     return parsed.select(*keep, *schemas.READING_FIELDS)
 
 
@@ -63,7 +71,7 @@ def readings_text_timestamp(records: DataFrame, keep: tuple[str, ...] = ("sequen
     """Like ``readings`` but the timestamp is text: strings as sent, numbers in plain decimal."""
     rest = schemas.READING.fields[1:]
     schema = StructType([StructField("timestamp", VariantType())] + list(rest))
-    parsed = with_struct_fields(spread(records.select(*_with_data(keep))), parse_record("data", schema))
+    parsed = with_struct_fields(records.select(*_with_data(keep)), parse_record("data", schema))
     return parsed.select(*keep, json_text(F.col("timestamp")).alias("timestamp"), *[f.name for f in rest])
 
 

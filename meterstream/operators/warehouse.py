@@ -42,8 +42,8 @@ def _typed(name: str, v: Column, k: Column) -> Column:
         return F.when(k == "boolean", F.variant_get(v, "$", "boolean"))
     x, finite = _finite(v, k)
     if name == "reading":
-        exact = F.try_variant_get(v, "$", "decimal(38,6)").try_cast("bigint")
-        return F.when(finite, F.coalesce(exact, x.try_cast("bigint")))
+        exact = F.regexp_extract(F.try_variant_get(v, "$", "string"), r"^(-?\d+)(\.\d+)?$", 1)
+        return F.when(finite, F.when(exact != "", exact.try_cast("bigint")).otherwise(x.try_cast("bigint")))
     if name == "battery":
         whole = finite & (x == F.floor(x)) & x.between(_SMALLINT_MIN, _SMALLINT_MAX)
         return F.when(whole, x.cast("smallint"))

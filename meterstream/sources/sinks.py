@@ -66,6 +66,8 @@ def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = N
     writer.parquet(path)
 
 
-def console(df: DataFrame, rows: int = 20) -> None:
-    """Print rows with full-width cells, as the console sink does."""
-    df.show(rows, truncate=False)
+def console(df: DataFrame) -> None:
+    """Print every row with full-width cells, a partition at a time."""
+    print(" | ".join(df.columns))
+    for row in df.toLocalIterator():
+        print(" | ".join(str(value) for value in row))

@@ -132,7 +132,7 @@ def test_stream_decode_and_warehouse_law(spark, tables):
 
 
 def test_encoded_json_has_ten_fields_in_order(spark, tables):
-    for row in jobs.encode_normalized_json(spark, tables).limit(500).collect():
+    for row in jobs.encode_normalized_json(spark, tables).collect():
         assert list(json.loads(row.json)) == ["device_type", "device_id", "reading", "unit", "battery", "status", "timestamp", "anomaly", "location", "ingest_time"]
 
 

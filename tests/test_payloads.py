@@ -38,6 +38,8 @@ BODIES = [
     '{"reading": }',
     '{"device_id": "x", "__meterstream_check": 5}',
     '{"note": "a: +INF, b"}',
+    '{"status": "x:+INF,", "reading": 2}',
+    '{"status": "\\\\", "reading": +INF}',
     '{"device_id": [1, {"a": 2}]}',
     None,
 ]
@@ -47,8 +49,6 @@ def test_acceptance_matches_json_rule(spark):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(BODIES)], "i int, body string")
     got = {r.i: r.accepted for r in parse_object(df, F.col("body"), KEYS).collect()}
     for i, body in enumerate(BODIES):
-        if body == '{"note": "a: +INF, b"}':
-            continue
         assert got[i] == (brute.parse_object(body) is not None), body
 
 
@@ -114,3 +114,8 @@ def test_acceptance_property(spark, values, suffix):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     got = {r.i: r.accepted for r in parse_object(df, F.col("body"), KEYS).collect()}
     assert [got[i] for i in range(len(bodies))] == [brute.parse_object(b) is not None for b in bodies]
+
+
+def test_repeated_keys_inside_a_field_keep_the_last(spark):
+    df = spark.createDataFrame([('{"device_id": {"a": 1, "a": 2}}',)], "body string")
+    assert parse_object(df, F.col("body"), KEYS).select(F.to_json("fields.device_id")).first()[0] == '{"a":2}'

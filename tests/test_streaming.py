@@ -45,11 +45,11 @@ def test_alert_stream_restart_and_redelivery(spark, tmp_path):
     landing, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "alerts"), str(tmp_path / "ckpt")
     first = _records(spark, PAYLOADS)
     _land(first, landing)
-    run_to_end(AS.alert_stream(_stream(spark, landing), sink, ckpt, trigger=AVAILABLE_NOW, print_rows=0))
+    run_to_end(AS.alert_stream(_stream(spark, landing), sink, ckpt, trigger=AVAILABLE_NOW, show=False))
     assert _alerts(spark, sink) == [0, 2, 3]
     # A redelivered record (same sequence) and new records arrive; restart from the checkpoint.
     _land(first.filter("sequence = 0").union(_records(spark, PAYLOADS, start=10)), landing)
-    run_to_end(AS.alert_stream(_stream(spark, landing), sink, ckpt, trigger=AVAILABLE_NOW, print_rows=0))
+    run_to_end(AS.alert_stream(_stream(spark, landing), sink, ckpt, trigger=AVAILABLE_NOW, show=False))
     assert _alerts(spark, sink) == [0, 2, 3, 10, 12, 13]
     batch = sorted(r.sequence for r in A.alert_rows(spark.read.parquet(landing)).collect())
     assert _alerts(spark, sink) == batch
@@ -64,7 +64,7 @@ def test_alert_stream_latest_skips_backlog_once(spark, tmp_path):
         backlog = spark.read.schema(RECORD_DDL).parquet(landing)
         after = AS.start_position(spark, ckpt, "latest", backlog)
         assert after == 5
-        run_to_end(AS.alert_stream(_stream(spark, landing), sink, ckpt, trigger=AVAILABLE_NOW, after_sequence=after, print_rows=0))
+        run_to_end(AS.alert_stream(_stream(spark, landing), sink, ckpt, trigger=AVAILABLE_NOW, after_sequence=after, show=False))
     assert _alerts(spark, sink) == [10, 12, 13, 20, 22, 23]
 
 
@@ -172,7 +172,7 @@ def test_subscribe_latest_keeps_its_start(spark, tmp_path):
         if new_start is not None:
             _land(_records(spark, PAYLOADS, start=new_start), landing)
         records = AS.subscribe(spark, landing, RECORD_DDL, ckpt, start="latest")
-        run_to_end(AS.alert_stream(records, sink, ckpt, trigger=AVAILABLE_NOW, print_rows=0))
+        run_to_end(AS.alert_stream(records, sink, ckpt, trigger=AVAILABLE_NOW, show=False))
     assert _alerts(spark, sink) == [10, 12, 13]
 
 
