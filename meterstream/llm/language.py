@@ -236,5 +236,5 @@ def identify_languages(docs: DataFrame, settings: LanguageSettings = LanguageSet
 def keep_identified(docs: DataFrame, least: float = 0.3, settings: LanguageSettings = LanguageSettings()) -> DataFrame:
     """The documents whose language is recognised with a score of at least ``least``, columns unchanged."""
     model = train(docs.where(~held_out(F.col("doc_id"))), "text", "lang", "doc_id", settings)
-    marked = predict(docs.select("*", F.col("text").alias("_read")), "_read", model)
-    return marked.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select(*docs.columns)
+    marked = predict(docs.select(F.struct("*").alias("row"), "text"), "text", model)
+    return marked.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("row.*")

@@ -129,7 +129,8 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     Overlapping matches are replaced as one. ``n_chars`` follows the new text.
     """
-    found = with_spans(docs)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]  # kept apart, whatever their names
+    found = with_spans(docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others")))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def step(done: Column, span: Column) -> Column:
@@ -139,7 +140,8 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     rest = F.aggregate("spans", start, step, lambda done: F.concat(done["done"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
     changed = F.size("spans") > 0
-    out = found.withColumn("text", F.when(changed, rest).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    columns = {c: F.col("others")[c] for c in others} | {"doc_id": F.col("doc_id"), "text": F.col("clean")}
+    if "n_chars" in others:
+        columns["n_chars"] = F.when(changed, F.length("clean")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    rows = found.withColumn("clean", F.when(changed, rest).otherwise(F.col("text")))
+    return rows.select(*[columns[c].alias(c) for c in docs.columns])
