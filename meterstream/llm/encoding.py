@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Distinct words in each of the two generations that a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 #: Signs that are encoded on their own where they close a word after a letter or digit.
 _ENDINGS = ".,;:!?*%#$&"

@@ -44,8 +44,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, text:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = word_encoder(tokenizer), 0
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
                 sizes, ids = encoder.encode(part.column("text"))
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 offsets = np.append(0, np.cumsum(sizes + 1))
