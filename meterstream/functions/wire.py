@@ -41,6 +41,24 @@ def encode_record(columns: Sequence[Column], names: Sequence[str], schemas: dict
     return F.to_json(F.struct(*fields), _ENCODE_OPTIONS)
 
 
+def encode_relayed(columns: Sequence[Column], names: Sequence[str], schemas: dict[str, Column]) -> Column:
+    """Like ``encode_record``, but sent numbers that are NaN or infinite are written as bare tokens.
+
+    The next tier then reads them as numbers again, while the string "NaN"
+    stays a string. Inside arrays and objects they are written as strings.
+    """
+
+    def value(c: Column, name: str) -> Column:
+        if name not in schemas:
+            return F.to_json(c.cast("variant"))
+        x = F.when(schemas[name] == "DOUBLE", F.try_variant_get(c, "$", "double"))
+        bare = F.when(F.isnan(x) | (F.abs(x) == float("inf")), x.cast("string"))
+        return F.coalesce(bare, F.to_json(keep_fraction(c, schemas[name])))
+
+    fields = [F.concat(F.lit(f'"{n}":'), F.coalesce(value(c, n), F.lit("null"))) for c, n in zip(columns, names, strict=True)]
+    return F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))
+
+
 def valid_utf8(data: Column) -> Column:
     """True when the bytes are valid UTF-8; never null for non-null bytes."""
     return F.is_valid_utf8(data.cast("string"))

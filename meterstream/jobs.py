@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from meterstream import schemas, settings
 from meterstream.functions import shard_of
 from meterstream.functions.payloads import with_struct_fields
+from meterstream.operators import baselines
 from meterstream.operators import readings as RD
 from meterstream.operators import receipts as R
 from meterstream.operators import reports
@@ -35,6 +36,7 @@ from meterstream.sources.sinks import append_once, materialize, read_if_exists
 from meterstream.sources.tables import read_table, stream_location, table_stream
 from meterstream.streaming import alert_stream as AS
 from meterstream.streaming import jobs as SJ
+from meterstream.streaming import watches
 from meterstream.streaming.runner import AVAILABLE_NOW, run_to_end
 
 ALERT_COLUMNS = ("sequence",) + schemas.READING_FIELDS
@@ -145,6 +147,38 @@ def alert_stream_republished(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def late_alert_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts that reached the stream over an hour after the meter sent them; also written to a table."""
+    return A.late_alerts(_records(spark, tables), AS.sink_path(run_folder(spark, "late_alert_backfill")))
+
+
+def alert_rate_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts per device and hour of arrival as a stream, for every hour that is final."""
+    run = run_folder(spark, "alert_rate_stream")
+    out = os.path.join(run, "rates")
+    run_to_end(watches.alert_rates(_streamed(spark, tables, "stream_records"), out, os.path.join(run, "checkpoint"), trigger=AVAILABLE_NOW))
+    return read_if_exists(spark, out, watches.ALERT_RATES)
+
+
+def silent_meter_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Meters that sent nothing for over a day, as a stream."""
+    run = run_folder(spark, "silent_meter_stream")
+    out = os.path.join(run, "silences")
+    run_to_end(watches.silent_meters(_streamed(spark, tables, "stream_records"), out, os.path.join(run, "checkpoint"), trigger=AVAILABLE_NOW))
+    return read_if_exists(spark, out, watches.SILENCES)
+
+
+def typed_field_loss(spark: SparkSession, tables: str) -> DataFrame:
+    """Per field, how many sent values the alert job's typed schema keeps and loses."""
+    return RD.field_loss(_distinct_records(spark, tables))
+
+
+def device_baseline_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream readings far outside the usual range of their device in the warehouse."""
+    ranges = baselines.reading_ranges(read_table(spark, tables, "warehouse_readings"))
+    return baselines.outside_range(RD.readings(_records(spark, tables)), ranges)
+
+
 def alerts_per_device(spark: SparkSession, tables: str) -> DataFrame:
     """Alerts per device id with NaN alerts and the largest alerting reading."""
     return reports.alerts_by_device(A.alert_rows(_records(spark, tables)))
@@ -252,7 +286,7 @@ def forward_to_cloud_tier(spark: SparkSession, tables: str) -> DataFrame:
 def normalize_twice_relay(spark: SparkSession, tables: str) -> DataFrame:
     """The cloud tier's record for each relayed upload: the edge record normalised again."""
     relay = _uploads(spark, tables).filter(F.col("route") == settings.ROUTE_RELAY)
-    edge = materialize(I.classify(relay, keep=("upload_id",)).filter(F.col("accepted")))
+    edge = materialize(I.classify(relay, keep=("upload_id",), relayed=True).filter(F.col("accepted")))
     edge_time = F.from_json(F.col("json"), "ingest_time double")["ingest_time"]
     cloud = U.parse_bodies(edge.select("upload_id", F.col("json").alias("body"), edge_time.alias("edge_ingest_time")))
     return cloud.select("upload_id", *U.normalized_columns(), "edge_ingest_time")
@@ -393,6 +427,12 @@ def warehouse_duplicate_rows(spark: SparkSession, tables: str) -> DataFrame:
     return reports.duplicate_rows(read_table(spark, tables, "warehouse_readings"))
 
 
+def warehouse_repair_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The warehouse without copies and with the stream records it lacked, written as a new table."""
+    repaired = os.path.join(run_folder(spark, "warehouse_repair_job"), "warehouse")
+    return W.repair_warehouse(read_table(spark, tables, "warehouse_readings"), _records(spark, tables), repaired)
+
+
 # Consumption, lateness and load.
 
 

@@ -75,6 +75,26 @@ def readings_text_timestamp(records: DataFrame, keep: tuple[str, ...] = ("sequen
     return parsed.select(*keep, json_text(F.col("timestamp")).alias("timestamp"), *[f.name for f in rest])
 
 
+def field_loss(records: DataFrame) -> DataFrame:
+    """How often each typed field was sent, kept and lost by the typed parse: field, sent, kept, lost.
+
+    ``records`` has one row per sequence. A field counts as sent when its key
+    holds anything but null. One row of counts crosses the network per task.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last repeated key wins at any depth
+    sent = StructType([StructField(name, VariantType()) for name in schemas.READING_FIELDS])
+    both = F.struct(parse_record("data", sent).alias("sent"), parse_record("data").alias("kept"))
+    parsed = with_struct_fields(records.select("data"), both)
+
+    def counted(name: str) -> list[Column]:
+        held = F.col(f"sent.{name}")
+        return [F.count_if(held.isNotNull() & ~F.is_variant_null(held)).alias(f"sent_{name}"), F.count(f"kept.{name}").alias(f"kept_{name}")]
+
+    totals = parsed.agg(*[c for name in schemas.READING_FIELDS for c in counted(name)])
+    rows = [F.struct(F.lit(n).alias("field"), F.col(f"sent_{n}").alias("sent"), F.col(f"kept_{n}").alias("kept")) for n in schemas.READING_FIELDS]
+    return totals.select(F.inline(F.array(*rows))).withColumn("lost", F.col("sent") - F.col("kept"))
+
+
 def above_threshold(flat: DataFrame, threshold: float = settings.ALERT_THRESHOLD) -> DataFrame:
     """Rows whose typed reading is strictly above the threshold.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterstream import settings
 from meterstream.functions import encode_record
+from meterstream.functions.wire import encode_relayed
 from meterstream.operators import receipts as R
 from meterstream.operators import uploads as U
 from meterstream.operators.dedupe import REQUEST_COLUMNS, one_per_key
@@ -59,20 +60,22 @@ def classify(
     now: Column | None = None,
     keep: tuple[str, ...] = REQUEST_COLUMNS,
     encode: bool = True,
+    relayed: bool = False,
 ) -> DataFrame:
     """One row per distinct upload_id: accepted, reason, partition_key and the record's JSON.
 
     ``json`` is the normalised record for every accepted body (the edge
     forwards those whatever their key); ``reason`` is NULL for publishable ones.
     With ``encode=False`` no record is built, for outputs that need only the
-    outcome. Requests are deduplicated before parsing (``one_per_key``).
+    outcome. With ``relayed`` the JSON is meant for the next tier, which reads
+    NaN and the infinities back as numbers. Requests are deduplicated before parsing (``one_per_key``).
     """
     needed = list(dict.fromkeys([*keep, "upload_id", "body"]))
     parsed = U.with_reason(U.parse_bodies(one_per_key(requests, "upload_id", *needed)))
     columns = [*keep, "accepted", "reason", F.when(F.col("reason").isNull(), U.partition_key()).alias("partition_key")]
     if encode:
         record = U.normalized_columns(site, low, high, now)
-        json = encode_record(record, settings.NORMALIZED_FIELDS, {k: F.col(f"schema_{k}") for k in VARIANT_FIELDS})
+        json = (encode_relayed if relayed else encode_record)(record, settings.NORMALIZED_FIELDS, {k: F.col(f"schema_{k}") for k in VARIANT_FIELDS})
         columns.append(F.when(F.col("accepted"), json).alias("json"))
     return parsed.select(*columns)
 
@@ -129,7 +132,7 @@ def edge_relay(
     classified requests and its answers.
     """
     relay = uploads.filter(F.col("route") == settings.ROUTE_RELAY)
-    edge = materialize(for_checkpoint(classify(relay, site, low, high, now)))
+    edge = materialize(for_checkpoint(classify(relay, site, low, high, now, relayed=True)))
     answers = R.relay_receipts(edge)
     append_once(answers, tables.edge_receipts, "upload_id")
     append_once(R.quarantine(edge.filter(~F.col("accepted"))), tables.quarantine, "upload_id")
@@ -181,6 +184,4 @@ def relay_ingest_job(
     Returns the records the cloud tier published for these uploads.
     """
     edge, _ = edge_relay(uploads, tables, None, site, low, high, edge_now)
-    bounds = edge.agg(F.min("upload_id").alias("lo"), F.max("upload_id").alias("hi")).first()
-    intake = TableIntake(tables.intake).read(uploads.sparkSession, bounds["lo"], bounds["hi"])
-    return cloud_ingest(intake, edge, tables, site, low, high, cloud_now, shards)
+    return cloud_ingest(TableIntake(tables.intake).arrived(edge), edge, tables, site, low, high, cloud_now, shards)

@@ -47,7 +47,8 @@ def conformed_records(records: DataFrame) -> DataFrame:
 def warehouse_load_job(records: DataFrame, warehouse: str, rejects: str) -> DataFrame:
     """Conform stream records, append those that fit, write refused ones with reasons.
 
-    Returns the appended rows (sequence and the ten columns).
+    Returns the appended rows (sequence and the ten columns); records loaded
+    by an earlier run are not among them.
     """
     conformed = materialize(conformed_records(records))
     return load_conformed(conformed, warehouse, rejects)
@@ -55,9 +56,9 @@ def warehouse_load_job(records: DataFrame, warehouse: str, rejects: str) -> Data
 
 def load_conformed(conformed: DataFrame, warehouse: str, rejects: str) -> DataFrame:
     fits = conformed.filter(F.col("reason").isNull())
-    append_once(fits.select(*WAREHOUSE_COLUMNS, F.col("sequence").alias(STREAM_KEY)), warehouse, STREAM_KEY)
+    added = append_once(fits.select(*WAREHOUSE_COLUMNS, F.col("sequence").alias(STREAM_KEY)), warehouse, STREAM_KEY)
     append_once(conformed.filter(F.col("reason").isNotNull()).select("sequence", "reason", "data"), rejects, "sequence")
-    return fits.select("sequence", *WAREHOUSE_COLUMNS)
+    return added.select(F.col(STREAM_KEY).alias("sequence"), *WAREHOUSE_COLUMNS)
 
 
 def uploads_to_warehouse(
@@ -79,12 +80,25 @@ def uploads_to_warehouse(
     staged = parsed.select(*REQUEST_COLUMNS, F.col("reason").alias("upload_reason"), *record)
     conformed = materialize(conform_normalized(staged, keep=(*REQUEST_COLUMNS, "upload_reason")))
     fits = conformed.filter(F.col("upload_reason").isNull() & F.col("reason").isNull())
-    append_once(fits.select(*WAREHOUSE_COLUMNS, F.col("upload_id").alias(UPLOAD_KEY)), warehouse, UPLOAD_KEY)
+    added = append_once(fits.select(*WAREHOUSE_COLUMNS, F.col("upload_id").alias(UPLOAD_KEY)), warehouse, UPLOAD_KEY)
     refused = conformed.filter(F.col("upload_reason").isNotNull() | F.col("reason").isNotNull()).select(
         "upload_id", "received_at", "tier", "route", F.coalesce("upload_reason", "reason").alias("reason"), "body"
     )
     append_once(refused, quarantine, "upload_id")
-    return fits.select("upload_id", *WAREHOUSE_COLUMNS)
+    return added.select(F.col(UPLOAD_KEY).alias("upload_id"), *WAREHOUSE_COLUMNS)
+
+
+def repair_warehouse(warehouse: DataFrame, records: DataFrame, repaired: str) -> DataFrame:
+    """Write the warehouse without copies and with every fitting stream record to the new folder ``repaired``.
+
+    Rows are the same when all ten columns are (nulls and NaN equal
+    themselves). The old table is only read, so a failed repair leaves it as
+    it was; readers move to the new folder once this returns.
+    """
+    fits = conformed_records(records).filter(F.col("reason").isNull())
+    rows = warehouse.select(*WAREHOUSE_COLUMNS).union(fits.select(*WAREHOUSE_COLUMNS)).distinct()
+    rows.write.parquet(repaired)
+    return read_warehouse(warehouse.sparkSession, repaired)
 
 
 # Column types of the warehouse table when it lives in a SQL database.

@@ -42,8 +42,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = None) -> None:
-    """Append the rows of ``df`` whose ``key`` is not stored at ``path`` yet.
+def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = None) -> DataFrame:
+    """Append the rows of ``df`` whose ``key`` is not stored at ``path`` yet, and return them.
 
     ``df`` should be materialised: its key range is read with one aggregate.
     """
@@ -52,7 +52,7 @@ def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = N
     if path_exists(spark, path):
         bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
         if bounds is None or bounds["lo"] is None:
-            return
+            return df
         stored = (
             spark.read.schema(StructType([df.schema[key]]))
             .parquet(path)
@@ -64,6 +64,7 @@ def append_once(df: DataFrame, path: str, key: str, partition_by: str | None = N
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+    return new  # compares with the files listed before the write
 
 
 def console(df: DataFrame) -> None:
