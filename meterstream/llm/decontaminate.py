@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +116,16 @@ def _finder(items: tuple[tuple[int, str], ...], chars_per_edit: int) -> ItemFind
     return ItemFinder(list(items), chars_per_edit)
 
 
+def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[Broadcast]:
+    """The distinct items (id, plain text) in broadcast blocks of about ``block_chars`` characters."""
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = -(-size // block_chars) or 1
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    for number in range(blocks):
+        rows = items.where(F.col("text").isNotNull() & (block == number)).select("item_id", "text").distinct().collect()
+        yield items.sparkSession.sparkContext.broadcast(tuple((r.item_id, plain_text(r.text)) for r in rows))
+
+
 def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = 20, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Each benchmark item found in each document: doc_id, item_id, distance, start, end.
 
@@ -124,14 +135,8 @@ def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = 20, bloc
     and blank texts hold nothing and match nothing. The items are read in
     blocks of about ``block_chars`` characters, each with a pass of its own.
     """
-    spark = docs.sparkSession
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-size // block_chars) or 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     result = None
-    for number in range(blocks):
-        rows = items.where(F.col("text").isNotNull() & (block == number)).select("item_id", "text").distinct().collect()
-        wanted = spark.sparkContext.broadcast(tuple(sorted((r.item_id, plain_text(r.text)) for r in rows)))  # block_chars
+    for wanted in item_blocks(items, block_chars):
 
         def search(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
             finder = _finder(wanted.value, chars_per_edit)
@@ -146,7 +151,15 @@ def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = 20, bloc
     return result
 
 
-def keep_uncontaminated(docs: DataFrame, items: DataFrame, chars_per_edit: int = 20) -> DataFrame:
-    """The documents that quote no benchmark item, columns unchanged."""
-    quoting = find_items(docs, items, chars_per_edit).select("doc_id").distinct()
-    return docs.join(quoting, "doc_id", "left_anti").select(*docs.columns)
+def keep_uncontaminated(docs: DataFrame, items: DataFrame, chars_per_edit: int = 20, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The documents that quote no benchmark item, columns unchanged; each row is judged by its own text."""
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
+    for wanted in item_blocks(items, block_chars):
+
+        def clean(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
+            finder = _finder(wanted.value, chars_per_edit)
+            for batch in batches:
+                yield batch.filter(pa.array([not finder.find(plain_text(t)) for t in batch.column("text").to_pylist()], pa.bool_()))
+
+        rows = rows.mapInArrow(clean, rows.schema)
+    return rows.select("row.*")

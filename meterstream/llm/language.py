@@ -10,6 +10,7 @@ that the fit did not see calibrates the probabilities.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -46,8 +47,8 @@ class LanguageModel:
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Code point to itself for letters of the basic plane, to a space for the rest."""
-    return np.array([c if chr(c).isalpha() else 32 for c in range(1 << 16)], dtype=np.uint32)
+    """Code point to itself for letters, to a space for the rest."""
+    return np.array([c if chr(c).isalpha() else 32 for c in range(sys.maxunicode + 1)], dtype=np.uint32)
 
 
 def ngram_counts(text: str, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +57,7 @@ def ngram_counts(text: str, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     Both are empty when the text has no letter.
     """
     code = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32)
-    plain = _letters()[np.minimum(code, (1 << 16) - 1)]
-    code = np.where(code < 1 << 16, plain, code)
+    code = _letters()[code]
     code = code[(code != 32) | np.append(True, code[:-1] != 32)]  # one space between words
     if len(code) <= 2 and not (code != 32).any():
         return np.empty(0, np.int64), np.empty(0, np.int64)

@@ -230,7 +230,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", se
 
 
 def keep_first_of_class(docs: DataFrame, key: str = "doc_id", text: str = "text", settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The documents that are the first of their class of near duplicates, columns unchanged."""
-    classes = near_duplicates(docs, key, text, settings)
-    later = classes.where(F.col(key) != F.col("class_id")).select(key)
-    return docs.join(later, key, "left_anti").select(*docs.columns)
+    """The documents that are the first of their class of near duplicates, columns unchanged.
+
+    Of rows that share an id one stays. Rows without an id all stay.
+    """
+    classes = near_duplicates(docs, key, text, settings).where(F.col(key).isNotNull())
+    classes = stored(classes.groupBy(key).agg(F.min("class_id").alias("class_id"), F.count("*").alias("rows")), "classes")
+    first, repeated = F.col(key) == F.col("class_id"), F.col("rows") > 1
+    single = docs.join(classes.where(~first | repeated).select(key), key, "left_anti")
+    once = docs.join(classes.where(first & repeated).select(key), key, "left_semi").dropDuplicates([key])
+    return single.select(*docs.columns).union(once.select(*docs.columns))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>""",
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|</?[a-zA-Z][^>]*(?:>|\Z)""",
     re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -43,6 +43,14 @@ _CLUTTER_WORDS = set(
     "disclaimer footer header menu nav navbar navigation newsletter notice notices popup promo related replies reply search share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Words that make a class name a setting of the layout, as in ``with-sidebar`` or ``comments-open``.
+_LAYOUT_WORDS = set("closed enabled has no open with without".split())
+
+
+def _marks_clutter(attributes: str) -> bool:
+    """Whether a name in an element's class, id or role marks it as clutter."""
+    names = " ".join(n[1] or n[2] or n[3] or "" for n in _NAMES.finditer(attributes)).lower().split()
+    return any(words & _CLUTTER_WORDS and not words & _LAYOUT_WORDS for words in (set(_WORD.findall(n)) for n in names))
 
 
 class Page:
@@ -78,11 +86,10 @@ class Page:
                 self._end(stack, {"p"}, {"table", "td", "th", "button"})
             if tag in _ENDS:
                 self._end(stack, *_ENDS[tag])
-            words = {w for n in _NAMES.finditer(found[3]) for w in _WORD.findall((n[1] or n[2] or n[3] or "").lower())} if found[3] else set()
             self.tag.append(tag)
             self.parent.append(stack[-1])
             self.clutter.append(tag in _CLUTTER)
-            self.named.append(bool(words & _CLUTTER_WORDS))
+            self.named.append(bool(found[3]) and _marks_clutter(found[3]))
             if tag in _RAW:
                 end = re.compile(f"</{tag}\\b", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)

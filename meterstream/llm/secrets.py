@@ -40,7 +40,7 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
@@ -96,12 +96,13 @@ def match_spans(text: Column, rule: Rule, order: int) -> Column:
 def with_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``spans``: every rule's matches in the whole text, by start and then by the order of the rules.
 
-    A null text holds none. Rows that share a doc_id are each searched.
+    A null text holds none. Rows that share a doc_id, or have none, are each searched.
     """
     indexed = tuple(r for r in rules if required_trigrams(r.pattern))
     trigrams = sorted({t for r in indexed for clause in required_trigrams(r.pattern) for needed in clause for t in needed})
     index = stored(postings(docs, trigrams), "trigram-postings")
-    rows = docs.join(candidates(index, indexed).withColumnRenamed("kinds", "_kinds"), "doc_id", "left")
+    passed = candidates(index, indexed).select(F.col("doc_id").alias("_id"), F.col("kinds").alias("_kinds"))
+    rows = docs.join(passed, docs["doc_id"].eqNullSafe(passed["_id"]), "left")
     found = []
     for order, rule in enumerate(rules):
         spans = match_spans(F.coalesce("text", F.lit("")), rule, order)

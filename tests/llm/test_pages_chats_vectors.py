@@ -27,11 +27,16 @@ def test_densest_part_is_found_without_semantic_elements():
     assert text.split("\n\n") == [f"Paragraph {i} has a good number of words without any link in it at all." for i in range(5)]
 
 
+def test_layout_names_are_no_clutter():
+    page = '<body><div class="wrap with-sidebar"><article class="post comments-open"><p>Kept text.</p></article></div><div class="sidebar-left">Gone</div>'
+    assert Page(page).text() == "Kept text."
+
+
 def test_odd_pages(spark):
-    pages = [None, "", "<", "plain text", "<p>open", "<script>x", "<!-- never closed", "<div>" * 3000 + "deep", '<p title="a>b">x</p>', "<nav>only menu</nav>"]
+    pages = [None, "", "<", "plain text", "<p>open", "<script>x", "<!-- never closed", "<div>" * 3000 + "deep", '<p title="a>b">x</p>', "<nav>only menu</nav>", '<p>a<a title="x>b</a>', '<p>c<a href="x']
     rows = spark.createDataFrame([(i, "u", p, "x") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
     got = {r.page_id: r for r in extract_pages(rows).collect()}
-    assert [got[i].text for i in range(len(pages))] == ["", "", "<", "plain text", "open", "", "", "deep", "x", ""]
+    assert [got[i].text for i in range(len(pages))] == ["", "", "<", "plain text", "open", "", "", "deep", "x", "", "ab", "c"]
     assert all(r.n_chars == len(r.text) for r in got.values())
     assert extract_pages(rows.limit(0)).count() == 0
 
