@@ -48,7 +48,8 @@ class LanguageModel:
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Code point to itself for letters, to a space for the rest."""
-    return np.array([c if chr(c).isalpha() else 32 for c in range(sys.maxunicode + 1)], dtype=np.uint32)
+    size = sys.maxunicode + 1
+    return np.fromiter((c if chr(c).isalpha() else 32 for c in range(size)), np.uint32, size)
 
 
 def ngram_counts(text: str, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -138,11 +138,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
         same = v[step:] == v[:-step]
         if not same.any():
             break
-        flat = o[:-step][same] * n + o[step:][same]
-        if len(flat) * 8 < n * n:
-            np.add.at(common.reshape(-1), flat, 1)
-        else:
-            common += np.bincount(flat, minlength=n * n).reshape(n, n)
+        np.add.at(common.reshape(-1), o[:-step][same] * n + o[step:][same], np.float32(1))
     common += common.T
     often = np.flatnonzero(held > 16)
     for at in range(0, len(often), 2048):
@@ -158,7 +154,7 @@ def linked(sets: list[np.ndarray], blocks: list[str], similarity: float) -> np.n
     """Which sets are at least ``similarity`` alike; with two blocks, only between the blocks."""
     size = np.array([len(s) for s in sets], np.float64)
     common = shared_counts(sets)
-    links = common / (size[:, None] + size - common) >= similarity - 1e-12
+    links = np.array([row / (own + size - row) >= similarity - 1e-12 for own, row in zip(size, common)])  # by row, to save memory
     np.fill_diagonal(links, False)
     block = np.array([b == blocks[0] for b in blocks])
     return links if block.all() else links & (block[:, None] != block)
@@ -214,8 +210,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", se
         table = table.filter(pa.array([i == 0 or d != digests[i - 1] for i, d in enumerate(digests)]))  # repeated rows
         ids, copies = (table.column(c).to_numpy() for c in ("id", "copies"))
         found = linked([np.frombuffer(b, np.uint64) for b in table.column("shingles").to_pylist()], table.column("block").to_pylist(), settings.similarity)
-        counts = found @ copies.astype(np.float64)
-        return pa.table({"id": ids, "root": ids[_roots(found)], "links": counts.astype(np.int64)})
+        counts = np.array([copies[row].sum() for row in found], np.int64)
+        return pa.table({"id": ids, "root": ids[_roots(found)], "links": counts})
 
     full = texts.mapInArrow(hashed, "id long, digest binary, shingles binary")
     found = dealt.join(full, ["id", "digest"]).groupBy("pair").applyInArrow(compare, "id long, root long, links long")
@@ -234,9 +230,7 @@ def keep_first_of_class(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     Of rows that share an id one stays. Rows without an id all stay.
     """
-    classes = near_duplicates(docs, key, text, settings).where(F.col(key).isNotNull())
-    classes = stored(classes.groupBy(key).agg(F.min("class_id").alias("class_id"), F.count("*").alias("rows")), "classes")
-    first, repeated = F.col(key) == F.col("class_id"), F.col("rows") > 1
-    single = docs.join(classes.where(~first | repeated).select(key), key, "left_anti")
-    once = docs.join(classes.where(first & repeated).select(key), key, "left_semi").dropDuplicates([key])
-    return single.select(*docs.columns).union(once.select(*docs.columns))
+    classes = near_duplicates(docs, key, text, settings)
+    later = classes.where(F.col(key) != F.col("class_id")).select(key).hint("merge")  # its shuffle by id also serves the next step
+    named = docs.where(F.col(key).isNotNull()).join(later, key, "left_anti").dropDuplicates([key])
+    return named.select(*docs.columns).union(docs.where(F.col(key).isNull()))
