@@ -43,14 +43,26 @@ _CLUTTER_WORDS = set(
     "disclaimer footer header menu nav navbar navigation newsletter notice notices popup promo related replies reply search share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Those of them that name what others than the page's author wrote, however long it is.
+_FOREIGN_WORDS = set(
+    "ad ads advert adverts advertisement comment comments consent cookie cookies disclaimer newsletter notice notices popup replies reply "
+    "sponsor sponsored subscribe".split()
+)
+#: Those that also an article element can only bear when it is a reader's.
+_READER_WORDS = {"comment", "comments", "replies", "reply"}
 #: Words that make a class name a setting of the layout, as in ``with-sidebar`` or ``comments-open``.
 _LAYOUT_WORDS = set("closed enabled has no open with without".split())
 
 
-def _marks_clutter(attributes: str) -> bool:
-    """Whether a name in an element's class, id or role marks it as clutter."""
+#: How the class names begin that tell an article's topic, as in ``category-social-media``.
+_TOPICS = ("category-", "tag-")
+
+
+def _clutter_words(attributes: str) -> frozenset[str]:
+    """The words in an element's class, id and role that mark it as clutter."""
     names = " ".join(n[1] or n[2] or n[3] or "" for n in _NAMES.finditer(attributes)).lower().split()
-    return any(words & _CLUTTER_WORDS and not words & _LAYOUT_WORDS for words in (set(_WORD.findall(n)) for n in names))
+    found = (set(_WORD.findall(n)) for n in names if not n.startswith(_TOPICS))
+    return frozenset().union(*(words & _CLUTTER_WORDS for words in found if not words & _LAYOUT_WORDS))
 
 
 class Page:
@@ -61,7 +73,7 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.tag, self.parent, self.clutter, self.named = ["body"], [0], [False], [False]
+        self.tag, self.parent, self.named = ["body"], [0], [frozenset()]
         self.stream: list[tuple[int, str | None]] = []
         stack, at = [0], 0
         while found := _MARKUP.search(html, at):
@@ -88,8 +100,7 @@ class Page:
                 self._end(stack, *_ENDS[tag])
             self.tag.append(tag)
             self.parent.append(stack[-1])
-            self.clutter.append(tag in _CLUTTER)
-            self.named.append(bool(found[3]) and _marks_clutter(found[3]))
+            self.named.append(_clutter_words(found[3]) if found[3] else frozenset())
             if tag in _RAW:
                 end = re.compile(f"</{tag}\\b", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)
@@ -109,13 +120,45 @@ class Page:
                 return
 
     def _mark_clutter(self) -> None:
-        """Clutter is what is named so, unless it encloses an article, and all that lies in clutter."""
-        encloses = [False] * len(self.tag)
-        for i in range(len(self.tag) - 1, 0, -1):
-            encloses[i] = encloses[i] or self.tag[i] in _CONTENT and not self.named[i]
-            encloses[self.parent[i]] |= encloses[i]
-        for i in range(1, len(self.tag)):
-            self.clutter[i] = self.clutter[self.parent[i]] or self.clutter[i] or self.named[i] and not encloses[i]
+        """Clutter is what its tag or a name marks so, unless it is or encloses the main content, and all that lies in clutter."""
+        n = len(self.tag)
+        marked = [self.tag[i] in _CLUTTER or bool(self.named[i]) for i in range(n)]
+        main = self._main_content(marked) if any(marked) else set()
+        for i in range(n - 1, 0, -1):
+            if i in main:
+                main.add(self.parent[i])
+        self.clutter = [False] * n
+        for i in range(1, n):
+            self.clutter[i] = self.clutter[self.parent[i]] or marked[i] and i not in main
+
+    def _main_content(self, marked: list[bool]) -> set[int]:
+        """The elements with most of the text outside links, each text counted for the nearest part of the page around it.
+
+        Parts are articles and marked elements; those marked by the same words
+        count together. Where the author has an article or main element with
+        text, only articles and what lies in main can be the main content, and
+        a reader's article only where there is nothing else.
+        """
+        n = len(self.tag)
+        part, in_link, in_main, foreign = [0] * n, [False] * n, [False] * n, [False] * n
+        for i in range(1, n):
+            up, article = self.parent[i], self.tag[i] in _CONTENT
+            part[i] = i if marked[i] or article else part[up]
+            in_link[i] = self.tag[i] == "a" or in_link[up]
+            in_main[i] = self.tag[i] == "main" or in_main[up] and self.tag[up] != "article"
+            foreign[i] = foreign[up] or bool(self.named[i] & (_READER_WORDS if article else _FOREIGN_WORDS))
+        sizes: dict[int, int] = {}
+        for i, text in self.stream:
+            if text and not in_link[i] and not text.isspace():
+                sizes[part[i]] = sizes.get(part[i], 0) + len(text) - text.count(" ")
+        able = [i for i in sorted(sizes) if self.tag[i] == "form" or self.tag[i] not in _CLUTTER]
+        own = [i for i in able if not foreign[i]]
+        if any(self.tag[i] in _CONTENT for i in own):
+            own = [i for i in own if self.tag[i] in _CONTENT or in_main[i]]
+        alike: dict[object, list[int]] = {}
+        for i in own or [i for i in able if self.tag[i] in _CONTENT]:
+            alike.setdefault(i if self.tag[i] in _CONTENT or not i else (self.tag[i] == "form", self.named[i]), []).append(i)
+        return set(max(alike.values(), key=lambda group: sum(sizes[i] for i in group), default=[]))
 
     def densities(self) -> tuple[list[float], list[float]]:
         """Each element's composite text density, and the sum of its children's."""

@@ -32,6 +32,20 @@ def test_layout_names_are_no_clutter():
     assert Page(page).text() == "Kept text."
 
 
+def test_main_content_is_no_clutter_whatever_its_names():
+    story = "<p>A paragraph of the story with a fair number of plain words in it.</p>"
+    text = "A paragraph of the story with a fair number of plain words in it."
+    pages = [
+        f'<form id="f"><div class="header">Site</div><div class="page">{story}{story}</div><div class="footer">Foot</div></form>',
+        f'<form id="f"><div class="header">Site</div><article>{story}{story}</article></form>',
+        f'<article class="post category-social-media tag-search">{story}{story}</article>',
+        f'<main><article class="post widget">{story}{story}</article></main><div class="sidebar">Side</div>',
+        f'<div class="text-widget">{story}</div><div class="text-widget">{story}</div><div class="sidebar">Side</div>',
+        f'<article>{story}{story}</article><div id="comments"><article class="comment">{story * 5}</article></div>',
+    ]
+    assert [Page(p).text() for p in pages] == [f"{text}\n\n{text}"] * len(pages)
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain text", "<p>open", "<script>x", "<!-- never closed", "<div>" * 3000 + "deep", '<p title="a>b">x</p>', "<nav>only menu</nav>", '<p>a<a title="x>b</a>', '<p>c<a href="x']
     rows = spark.createDataFrame([(i, "u", p, "x") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
