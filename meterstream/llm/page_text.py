@@ -43,7 +43,9 @@ _CLUTTER_WORDS = set(
     "disclaimer footer header menu nav navbar navigation newsletter notice notices popup promo related replies reply search share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
-#: Those of them that name what others than the page's author wrote, however long it is.
+#: What a reader never sees as text of the page.
+_HIDDEN = set("head iframe noscript script select style svg template textarea title".split())
+#: Those of the words that name what others than the page's author wrote, however long it is.
 _FOREIGN_WORDS = set(
     "ad ads advert adverts advertisement comment comments consent cookie cookies disclaimer newsletter notice notices popup replies reply "
     "sponsor sponsored subscribe".split()
@@ -160,55 +162,76 @@ class Page:
             alike.setdefault(i if self.tag[i] in _CONTENT or not i else (self.tag[i] == "form", self.named[i]), []).append(i)
         return set(max(alike.values(), key=lambda group: sum(sizes[i] for i in group), default=[]))
 
-    def densities(self) -> tuple[list[float], list[float]]:
-        """Each element's composite text density, and the sum of its children's."""
-        n = len(self.tag)
+    def _tallies(self, left_out: list[bool]) -> list[list[int]]:
+        """For each element its characters, those in links, its tags and its links."""
+        n, in_link = len(self.tag), self.in_link
         chars, linked, tags, links = [0] * n, [0] * n, [0] * n, [0] * n
-        in_link = [False] * n
-        for i in range(1, n):
-            in_link[i] = self.tag[i] == "a" or in_link[self.parent[i]]
         for i, text in self.stream:
-            if text and not self.clutter[i]:
+            if text and not left_out[i]:
                 size = len(text) - text.count(" ")
                 chars[i] += size
                 linked[i] += size * in_link[i]
         for i in range(n - 1, 0, -1):
-            if not self.clutter[i]:
+            if not left_out[i]:
                 up = self.parent[i]
                 chars[up] += chars[i]
                 linked[up] += linked[i]
                 tags[up] += tags[i] + 1
                 links[up] += links[i] + in_link[i]
-        share = linked[0] / max(1, chars[0])
-        density, total = [0.0] * n, [0.0] * n
+        return [chars, linked, tags, links]
+
+    def densities(self) -> tuple[list[float], list[float], list[float]]:
+        """Each element's composite text density, the sum of its children's, and its density with all clutter that a reader sees."""
+        n = len(self.tag)
+        self.in_link, hidden = [False] * n, [False] * n
+        for i in range(1, n):
+            self.in_link[i] = self.tag[i] == "a" or self.in_link[self.parent[i]]
+            hidden[i] = self.tag[i] in _HIDDEN or hidden[self.parent[i]]
+        seen, kept = self._tallies(hidden), self._tallies(self.clutter)
+        self.link_share = seen[1][0] / max(1, seen[0][0])
+        density, seen_density = ([self._density(*t) if t[0] else 0.0 for t in zip(*tallies)] for tallies in (kept, seen))
+        total = [0.0] * n
         for i in range(n - 1, -1, -1):
-            if chars[i]:
-                c, t = chars[i], max(1, tags[i])
-                base = log(c * linked[i] / max(1, c - linked[i]) + share * c + e)
-                unlinked = c * t / (max(1, linked[i]) * max(1, links[i]))
-                density[i] = c / t * max(0.0, log(unlinked) / log(base) if base > 1.0001 else log(unlinked) / 1e-4)
-                total[i] = total[i] or density[i]
+            total[i] = total[i] or density[i]
             if i:
                 total[self.parent[i]] += density[i]
-        return density, total
+        return density, total, seen_density
+
+    def _density(self, chars: int, linked: int, tags: int, links: int) -> float:
+        tags = max(1, tags)
+        base = log(chars * linked / max(1, chars - linked) + self.link_share * chars + e)
+        unlinked = chars * tags / (max(1, linked) * max(1, links))
+        return chars / tags * max(0.0, log(unlinked) / log(base) if base > 1.0001 else log(unlinked) / 1e-4)
 
     def content(self) -> set[int]:
-        """The elements that hold the article, each with all below it."""
-        density, total = self.densities()
+        """The elements that hold the article, each with all below it.
+
+        On the path from the densest element to the body, every other element
+        that reaches the threshold is content. Articles
+        are kept whole: the one around the densest element with its short
+        parts, such as the headline, and those beside it that are not link lists.
+        """
+        density, total, seen = self.densities()
         best = max(range(len(total)), key=lambda i: (total[i], -i))
         path = [best]
         while path[-1]:
             path.append(self.parent[path[-1]])
-        enclosing = [i for i in path if self.tag[i] in _CONTENT]
-        if enclosing:
-            return {enclosing[0]}
-        threshold = min(density[i] for i in path)
-        chosen, dense = {best}, {0}
-        for i in range(1, len(self.tag)):  # parents come first
-            if self.parent[i] in dense and i not in path and density[i] >= threshold > 0:
-                chosen.add(i)
-            elif self.parent[i] in dense and i in path:
-                dense.add(i)
+        threshold = min(min(density[i], seen[i]) for i in path)
+        chosen, on_path = {best}, set(path)
+        around = next((i for i in path if self.tag[i] in _CONTENT), None)
+        if around is not None:
+            chosen.add(around)
+        if threshold > 0:
+            chosen.update(i for i in range(1, len(self.tag)) if self.parent[i] in on_path and i not in on_path and density[i] >= threshold)
+        if around is not None and self.tag[around] == "article":
+            text = {i: [0, 0] for i in range(1, len(self.tag)) if self.tag[i] == "article" and self.parent[i] == self.parent[around]}
+            holder = list(range(len(self.tag)))
+            for i in range(1, len(self.tag)):
+                holder[i] = i if i in text else holder[self.parent[i]]
+            for i, part in self.stream:
+                if part and holder[i] in text:
+                    text[holder[i]][self.in_link[i]] += len(part) - part.count(" ")
+            chosen.update(i for i, (plain, linked) in text.items() if plain > linked)
         return chosen
 
     def text(self) -> str:

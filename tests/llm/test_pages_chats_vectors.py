@@ -46,6 +46,13 @@ def test_main_content_is_no_clutter_whatever_its_names():
     assert [Page(p).text() for p in pages] == [f"{text}\n\n{text}"] * len(pages)
 
 
+def test_story_split_over_articles_is_whole():
+    parts = [f"Part {i} of the story has a fair number of plain words in it." for i in range(7)]
+    first = "".join(f"<p>{p}</p>" for p in parts[:5])
+    page = f'<nav><a href="/">Menu</a></nav><main><article><h2>One</h2>{first}</article><article><h2>Two</h2><p>{parts[5]}</p></article></main><div><p>{parts[6]}</p></div>'
+    assert Page(page).text() == "\n\n".join(["One", *parts[:5], "Two", parts[5], parts[6]])
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain text", "<p>open", "<script>x", "<!-- never closed", "<div>" * 3000 + "deep", '<p title="a>b">x</p>', "<nav>only menu</nav>", '<p>a<a title="x>b</a>', '<p>c<a href="x']
     rows = spark.createDataFrame([(i, "u", p, "x") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
