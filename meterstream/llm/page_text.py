@@ -203,11 +203,11 @@ class Page:
         unlinked = chars * tags / (max(1, linked) * max(1, links))
         return chars / tags * max(0.0, log(unlinked) / log(base) if base > 1.0001 else log(unlinked) / 1e-4)
 
-    def content(self) -> set[int]:
-        """The elements that hold the article, each with all below it.
+    def content(self) -> tuple[set[int], set[int]]:
+        """The elements that hold the article, each with all below it, and the places in ``stream`` of further text.
 
         On the path from the densest element to the body, every other element
-        that reaches the threshold is content. Articles
+        and every run of text that reaches the threshold is content. Articles
         are kept whole: the one around the densest element with its short
         parts, such as the headline, and those beside it that are not link lists.
         """
@@ -232,19 +232,42 @@ class Page:
                 if part and holder[i] in text:
                     text[holder[i]][self.in_link[i]] += len(part) - part.count(" ")
             chosen.update(i for i, (plain, linked) in text.items() if plain > linked)
-        return chosen
+        return chosen, self._dense_runs(on_path, threshold) if threshold > 0 and best else set()
+
+    def _dense_runs(self, path: set[int], threshold: float) -> set[int]:
+        """Where ``stream`` has text that stands directly in a block of the path, in runs that reach the threshold.
+
+        A run goes from one block's border to the next, over inline elements.
+        """
+        block = list(range(len(self.tag)))
+        for i in range(1, len(self.tag)):
+            block[i] = i if self.tag[i] in _BLOCKS or self.tag[i] in ("td", "th") else block[self.parent[i]]
+        found, run = set(), {}
+        for at, (i, text) in enumerate([*self.stream, (0, None)]):
+            if text is not None:
+                if block[i] in path and not self.clutter[i]:
+                    run.setdefault(block[i], []).append(at)
+                continue
+            for holder, places in run.items():
+                sizes = [(j, len(t) - t.count(" ")) for j, t in (self.stream[p] for p in places)]
+                inline = {j for j, _ in sizes if j != holder and j not in path}
+                chars, linked = sum(size for _, size in sizes), sum(size for j, size in sizes if self.in_link[j])
+                if chars and self._density(chars, linked, len(inline), sum(self.in_link[j] for j in inline)) >= threshold:
+                    found.update(places)
+            run = {}
+        return found
 
     def text(self) -> str:
         """The article's blocks, each with single spaces, joined by empty lines."""
         inside = [False] * len(self.tag)
-        chosen = self.content()
+        chosen, places = self.content()
         for i in range(len(self.tag)):
             inside[i] = i in chosen or i > 0 and inside[self.parent[i]]
         blocks: list[list[str]] = [[]]
-        for i, text in self.stream:
+        for at, (i, text) in enumerate(self.stream):
             if text is None:
                 blocks.append([])
-            elif inside[i] and not self.clutter[i]:
+            elif (inside[i] or at in places) and not self.clutter[i]:
                 blocks[-1].append(unescape(text))
         return "\n\n".join(b for b in (" ".join("".join(parts).split()) for parts in blocks if parts) if b)
 

@@ -53,6 +53,13 @@ def test_story_split_over_articles_is_whole():
     assert Page(page).text() == "\n\n".join(["One", *parts[:5], "Two", parts[5], parts[6]])
 
 
+def test_text_beside_the_densest_part_is_kept():
+    words = "has a fair number of plain words in it, and no link at all."
+    links = "".join(f'<li><a href="/{i}">Link number {i}</a></li>' for i in range(30))
+    page = f"<ul>{links}</ul><div>The intro {words}<br>It <b>also</b> goes on.<div><p>This {words}</p><p>That {words}</p></div>The end {words}</div>"
+    assert Page(page).text() == f"The intro {words} It also goes on.\n\nThis {words}\n\nThat {words}\n\nThe end {words}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain text", "<p>open", "<script>x", "<!-- never closed", "<div>" * 3000 + "deep", '<p title="a>b">x</p>', "<nav>only menu</nav>", '<p>a<a title="x>b</a>', '<p>c<a href="x']
     rows = spark.createDataFrame([(i, "u", p, "x") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
