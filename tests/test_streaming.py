@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts across micro-batches and restarts."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -116,6 +117,23 @@ def test_relay_with_unreachable_target_answers_ok(spark, tmp_path):
     assert keyed_log.read_log(spark, out.log).count() == 0
 
 
+def test_sender_gives_up_only_a_target_that_never_answers(spark):
+    def flaky(text, timeout):
+        if int(text) % 10 == 0:
+            time.sleep(0.1)
+            raise TimeoutError("no answer")
+
+    def dead(text, timeout):
+        time.sleep(0.1)
+        raise TimeoutError("no answer")
+
+    records = spark.range(100).selectExpr("id AS upload_id", "string(id) AS json").coalesce(1)
+    sent = RecordSender(flaky, at_once=1, patience=0.4).send(records).collect()
+    assert [r.upload_id for r in sent if not r.delivered] == list(range(0, 100, 10))
+    errors = [r.error for r in RecordSender(dead, at_once=1, patience=0.4).send(records).collect()]
+    assert errors[0] == "no answer" and errors[-1].startswith("not sent")
+
+
 def test_relay_batch_publishes_twice_normalised_records(spark, tmp_path):
     out = I.IngestTables.under(str(tmp_path / "out"))
     published = I.relay_ingest_job(_uploads(spark, BODIES, route="/metrics/upload"), out)
