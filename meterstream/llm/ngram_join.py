@@ -95,7 +95,8 @@ def _blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
     A small cluster is one block. A large one is cut by set size, as sets whose
     sizes differ by more than the similarity allows cannot be linked, and then
     by the hash of the id. Each member comes once for every pair of blocks in
-    which it can have a link: columns pair and block are added.
+    which it can have a link: columns pair, block and within are added, the last
+    true where the pair compares a block with itself.
     """
     weight = F.greatest(F.col("size"), F.lit(500))
     size_class = F.floor(F.log(F.col("size")) / F.lit(-math.log(settings.similarity)) + 1e-9).cast("int")
@@ -119,7 +120,7 @@ def _blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     rows = rows.withColumn("other", F.explode(F.when(F.col("block") == "", F.array(F.lit(""))).otherwise(others)))
     pair = F.concat_ws("/", F.col("cluster").cast("string"), F.least("block", "other"), F.greatest("block", "other"))
-    return rows.select("id", "digest", "copies", "block", pair.alias("pair"))
+    return rows.select("id", "digest", "copies", "block", (F.col("block") == F.col("other")).alias("within"), pair.alias("pair"))
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -150,14 +151,14 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def linked(sets: list[np.ndarray], blocks: list[str], similarity: float) -> np.ndarray:
-    """Which sets are at least ``similarity`` alike; with two blocks, only between the blocks."""
+def linked(sets: list[np.ndarray], blocks: list[str], within: bool, similarity: float) -> np.ndarray:
+    """Which sets are at least ``similarity`` alike, ``within`` one block or only between two, of which one may be empty."""
     size = np.array([len(s) for s in sets], np.float64)
     common = shared_counts(sets)
     links = np.array([row / (own + size - row) >= similarity - 1e-12 for own, row in zip(size, common)])  # by row, to save memory
     np.fill_diagonal(links, False)
     block = np.array([b == blocks[0] for b in blocks])
-    return links if block.all() else links & (block[:, None] != block)
+    return links if within else links & (block[:, None] != block)
 
 
 def _roots(links: np.ndarray) -> np.ndarray:
@@ -209,7 +210,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", se
         digests = table.column("digest").to_pylist()
         table = table.filter(pa.array([i == 0 or d != digests[i - 1] for i, d in enumerate(digests)]))  # repeated rows
         ids, copies = (table.column(c).to_numpy() for c in ("id", "copies"))
-        found = linked([np.frombuffer(b, np.uint64) for b in table.column("shingles").to_pylist()], table.column("block").to_pylist(), settings.similarity)
+        sets = [np.frombuffer(b, np.uint64) for b in table.column("shingles").to_pylist()]
+        found = linked(sets, table.column("block").to_pylist(), table.column("within")[0].as_py(), settings.similarity)
         counts = np.array([copies[row].sum() for row in found], np.int64)
         return pa.table({"id": ids, "root": ids[_roots(found)], "links": counts})
 
