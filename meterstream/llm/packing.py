@@ -1,7 +1,7 @@
 """Pack documents into training sequences without mixing what belongs apart.
 
 Best fit decreasing with conflicts: a sequence never holds two documents of
-one source, nor two of one cluster of duplicates. Documents are dealt into
+one source, nor two of one cluster of copies and near copies. Documents are dealt into
 groups of bounded size by hash, and each group is packed on its own.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterstream.llm.encoding import word_encoder
+from meterstream.llm.ngram_join import near_duplicates
 from meterstream.llm.tables import stored
 
 
@@ -65,6 +66,17 @@ def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     return rows.mapInArrow(count, "doc_id long, source string, cluster long, n_tokens long")
 
 
+def with_near_copies(lengths: DataFrame, classes: DataFrame) -> DataFrame:
+    """``lengths`` with the clusters of equal texts joined by ``classes``, the classes of near duplicates by doc_id.
+
+    Texts without words have no such class and keep the cluster of their copies,
+    as do rows without an id, unless a row with an id has the same text.
+    """
+    linked = classes.where("n_links > 0").select("doc_id", "class_id")
+    known = lengths.join(linked, "doc_id").groupBy("cluster").agg(F.min("class_id").alias("class_id"))
+    return lengths.join(known, "cluster", "left").select("doc_id", "source", F.coalesce("class_id", "cluster").alias("cluster"), "n_tokens")
+
+
 def pack(lengths: DataFrame, capacity: int = 2048, group_size: int = 4096) -> DataFrame:
     """Where each part of each document goes: doc_id, part, n_tokens, sequence, position.
 
@@ -95,5 +107,6 @@ def pack(lengths: DataFrame, capacity: int = 2048, group_size: int = 4096) -> Da
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Pack whole documents by their token counts; documents with the same text count as duplicates."""
-    return pack(token_lengths(docs, tokenizer), capacity)
+    """Pack whole documents by their token counts; near copies never share a sequence."""
+    lengths = stored(token_lengths(docs, tokenizer), "text-lengths")
+    return pack(with_near_copies(lengths, near_duplicates(docs)), capacity)
