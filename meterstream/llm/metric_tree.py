@@ -166,11 +166,13 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, settings: TreeSetting
     to smaller ids, and fewer rows come back where there are fewer candidates.
     Vectors that are null or hold a null or non-finite component take no part;
     shorter vectors count as padded with zeros. Rows that share an id are never
-    candidates for each other. Queries are searched in blocks, each against
+    candidates for each other, and a row stored again with the same vector
+    counts once. Queries are searched in blocks, each against
     every tree.
     """
     whole = vectors.where(queries.isNotNull()).select(F.col("vec_id").cast("long"), whole_numbers(F.col("embedding")).alias("vector"), queries.alias("is_query"))
-    whole = stored(whole.where("vector IS NOT NULL"), "whole-vectors")
+    whole = whole.where("vector IS NOT NULL").groupBy("vec_id", "vector").agg(F.max("is_query").alias("is_query"))
+    whole = stored(whole, "whole-vectors")
     sizes = whole.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"), F.count_if("is_query").alias("queries")).first()
     width, trees, blocks = sizes["width"] or 1, max(1, -(-sizes["n"] // settings.tree_size)), max(1, -(-sizes["queries"] // settings.query_block))
     pages = tree_pages(whole.select("vec_id", "vector"), k, width, trees, settings)

@@ -112,3 +112,11 @@ def test_top_k_equals_all_products(spark):
         assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
     assert top_k(rows.limit(0), F.col("vec_id") % 50 == 0).count() == 0
     assert top_k(rows.where("vec_id in (0, 1)"), F.col("vec_id") % 50 == 0).count() == 1
+
+
+def test_rows_stored_again_push_out_no_neighbour(spark):
+    vectors = [[1.0, 0.0], [0.9, 0.0], [0.9, 0.0], [0.5, 0.0], [0.1, 0.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    again = rows.union(rows.where("vec_id = 0")).union(rows.where("vec_id = 1")).union(rows.where("vec_id = 1")).union(rows.where("vec_id = 1"))
+    got = top_k(again, F.col("vec_id") == 0, k=3).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3]
