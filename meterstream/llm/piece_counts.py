@@ -7,6 +7,7 @@ scores go to the path whose last piece starts first, as the tokenizer does.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 #: Stands for a space, at the start of each word.
 SPACE = "▁"
+_FIRST_SPACE = re.compile("(?<! ) ")
 
 #: How far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -75,17 +77,18 @@ class PieceCounter:
         return count[-1]
 
     def count(self, text: str | None) -> int:
-        """Pieces of the whole text; words are cut before each space, and the first gets one."""
+        """Pieces of the whole text; words are cut before each run of spaces, and the first gets a space."""
         if not text:
             return 0
-        words = text.replace(SPACE, " ").split(" ")
+        text = text.replace(SPACE, " ")
+        words = _FIRST_SPACE.split(text) if "  " in text else text.split(" ")
         if not words[0]:
             del words[0]
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = self.count_word(SPACE + word)
+            known[word] = self.count_word(SPACE + word.replace(" ", SPACE))
         return sum(map(known.__getitem__, words))
 
 
