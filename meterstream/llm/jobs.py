@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterstream.llm import decontaminate, language, metric_tree, ngram_join, packing, page_text, piece_counts, secrets, token_files
+from meterstream.llm import alignment, bit_planes, decontaminate, language, metric_tree, mixing, ngram_join, packing, page_text, piece_counts, secrets, token_files
 from meterstream.llm.tables import corpus_table
 from meterstream.session import run_folder
 
@@ -67,3 +67,18 @@ def piece_totals(spark: SparkSession, tables: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The predicted language of every document."""
     return language.identify_languages(corpus_table(spark, tables, "documents"))
+
+
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words a mixture of the sources by weight takes of every document."""
+    return mixing.mix_report(corpus_table(spark, tables, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's cluster around 40 centroids, and the clusters' inertia."""
+    return bit_planes.centroid_clusters(corpus_table(spark, tables, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    return alignment.align_report(corpus_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
