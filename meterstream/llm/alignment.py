@@ -13,16 +13,17 @@ ids once, however many of its documents hold it.
 
 from __future__ import annotations
 
-import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _ODD_SPACE = _SPACE.replace("\t-\r ", "\v-\r")
 _UNIT = re.compile(f"[{_SPACE}]*+[^{_SPACE}]*+(?:[{_ODD_SPACE}][{_SPACE}]*+[^{_SPACE}]*+)*+")
 
+#: How byte-level vocabularies of this family split a text before they merge bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 @dataclass(frozen=True)
 class AlignSettings:
@@ -57,61 +61,69 @@ def units(text: str) -> list[str]:
     return _UNIT.findall(text)[:-1]
 
 
-def linked_groups(a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[int]) -> tuple[str, int, list[int]]:
-    """The groups of two token lists over the same bytes as text, their number, and the links as a * 2^32 + b."""
-    links, groups, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-    a_end, b_end = a_sizes[0], b_sizes[0]
-    while True:
-        links.append(a[i] << 32 | b[j])
-        step_a, step_b = a_end <= b_end, b_end <= a_end
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            first_i, first_j = i, j
-            if i == len(a):
-                return ";".join(groups), len(groups), links
-        a_end += a_sizes[i] if step_a else 0
-        b_end += b_sizes[j] if step_b else 0
-
-
 class Aligner(dict):
     """The numbers of the units that a Python worker knows, and what each holds."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
-        self.a = Tokenizer.from_file(byte_file)
-        self.a.encode_special_tokens = True
-        letters = {chr(b): b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174}
-        letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if chr(b) not in letters)}
-        self.a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+        letters = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*shown}))}
+        tokens = Tokenizer.from_file(byte_file).get_vocab(with_added_tokens=False)
+        ranks = {bytes(map(letters.get, token)): i for token, i in tokens.items() if letters.keys() >= {*token}}
+        self.a = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search("[^▁][▁\t\n]", p) for p in pieces):
             raise ValueError("this model joins white space to the word before it; it cannot encode unit by unit")
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_sizes[[*ranks.values()]] = [*map(len, ranks)]
+        self.b_sizes = np.array([*map(len, self.b_bytes)])
+        #: Each id as text with the sign that follows it: inside a side of a group, and at its end.
+        self.shown = [f"{i}{sign}" for size, end in ((len(self.a_sizes), "|"), (len(pieces), ";")) for i in range(size) for sign in (",", end)]
         self.lead = len(self.b.encode("a"))
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.chars, self.texts = 0, []
-        self.right, self.a_count, self.b_count, self.group_count = (array("q") for _ in range(4))
-        self.first, self.links = array("q", [0]), array("q")
-
-    def __missing__(self, unit: str) -> int:
-        a = self.a.encode(unit, add_special_tokens=False).ids
-        b = self.b.encode(f"a{unit}")[self.lead :]
-        a_bytes, b_bytes, data = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b], unit.encode()
-        right = b"".join(a_bytes) == data == b"".join(b_bytes)
-        text, groups, links = linked_groups(a, [*map(len, a_bytes)], b, [*map(len, b_bytes)]) if right else ("", 0, [])
-        for column, value in ((self.right, right), (self.a_count, len(a)), (self.b_count, len(b)), (self.group_count, groups)):
-            column.append(value)
-        self.texts.append(text)
-        self.links.extend(links)
-        self.first.append(len(self.links))
-        self.chars += len(unit)
-        self[unit] = len(self.texts) - 1
-        return self[unit]
+        self.right, self.a_count, self.b_count, self.group_count, self.links = (array("q") for _ in range(5))
+        self.first = array("q", [0])
+
+    def learn(self, new: list[str]) -> None:
+        """Encode units and find their groups and links, all in one go."""
+        alone = [u for u in new if u[-1].isspace()]  # would run into the next unit
+        new = [u for u in new if not u[-1].isspace()] + alone
+        a = np.array(self.a.encode_ordinary("".join(new[: len(new) - len(alone)])) + [i for u in alone for i in self.a.encode_ordinary(u)], np.int64)
+        b_lists = [ids[self.lead :] for ids in self.b.encode([f"a{u}" for u in new], num_threads=1)]
+        data = [u.encode() for u in new]
+        right = np.array([b"".join(map(self.b_bytes.__getitem__, ids)) == d for ids, d in zip(b_lists, data)])
+        number = np.arange(len(new))
+        a_unit = np.searchsorted(np.cumsum([*map(len, data)]), np.cumsum(self.a_sizes[a]))
+        b_unit = np.repeat(number, [*map(len, b_lists)])
+        b = np.fromiter((i for ids in b_lists for i in ids), np.int64, len(b_unit))
+        a, a_unit, b, b_unit = a[right[a_unit]], a_unit[right[a_unit]], b[right[b_unit]], b_unit[right[b_unit]]
+
+        a_end, b_end = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        ends, both = np.union1d(a_end, b_end), np.intersect1d(a_end, b_end, assume_unique=True)
+        a_at = np.searchsorted(a_end, ends)
+        links = a[a_at] * len(self.b_sizes) + b[np.searchsorted(b_end, ends)]
+        a_group, b_group = np.searchsorted(both, a_end), np.searchsorted(both, b_end)
+        signs = np.append(2 * a + (both[a_group] == a_end), 2 * (b + len(self.a_sizes)) + (both[b_group] == b_end))
+        order = np.argsort(np.append(2 * a_group, 2 * b_group + 1), kind="stable")
+        shown = [*map(self.shown.__getitem__, signs[order].tolist())]
+
+        def per_unit(owner: np.ndarray) -> np.ndarray:
+            return np.bincount(owner, minlength=len(new))
+
+        a_count, b_count, link_count = per_unit(a_unit), per_unit(b_unit), per_unit(a_unit[a_at])
+        cuts = np.append(0, np.cumsum(a_count + b_count)).tolist()
+        group_count = per_unit(a_unit[np.searchsorted(a_end, both)])
+        for column, values in ((self.right, right), (self.a_count, a_count), (self.b_count, b_count), (self.group_count, group_count), (self.links, links)):
+            column.frombytes(values.astype(np.int64).tobytes())
+        self.first.frombytes((self.first[-1] + np.cumsum(link_count)).astype(np.int64).tobytes())
+        self.update(zip(new, range(len(self.texts), len(self.texts) + len(new))))
+        self.texts += ["".join(shown[i:j]) for i, j in zip(cuts, cuts[1:])]
+        self.chars += sum(map(len, new))
 
 
 @lru_cache(maxsize=1)
@@ -121,7 +133,10 @@ def _aligner(byte_file: str, piece_file: str) -> Aligner:
 
 @dataclass
 class Closed:
-    """What closed units add up to; ``right`` is false once the tokens' bytes differ from the text's."""
+    """What closed units add up to; ``right`` is false once the tokens' bytes differ from the text's.
+
+    A group's text ends in a semicolon. Pairs are a * 2^32 + b, ascending.
+    """
 
     right: bool = True
     n_a: int = 0
@@ -134,29 +149,50 @@ class Closed:
 
 def _counted(values: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, ascending, with the sum of their times."""
-    order = np.argsort(values, kind="stable")
+    if not len(values):
+        return values, times
+    order = np.argsort(values)
     values, times = values[order], times[order]
-    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
-    return values[first], np.add.reduceat(times, first) if len(first) else times
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return values[first], np.add.reduceat(times, first)
 
 
-def close(found: list[str], aligner: Aligner, settings: AlignSettings) -> Closed:
-    """Sum up units."""
+def close(stretches: list[list[str]], aligner: Aligner, settings: AlignSettings) -> list[Closed]:
+    """Sum up the units of each stretch."""
     if aligner.chars > settings.known_chars:
         aligner.forget()
-    numbers = [aligner[u] for u in found]
-    unit, times = np.unique(np.array(numbers, np.int64), return_counts=True)
-    right, n_a, n_b, groups, first, links = (
-        np.frombuffer(column, np.int64)
-        for column in (aligner.right, aligner.a_count, aligner.b_count, aligner.group_count, aligner.first, aligner.links)
-    ) if len(aligner.links) else (np.zeros(len(aligner.texts) + 1, np.int64),) * 6
-    if not right[unit].all():
-        return Closed(right=False)
-    sizes = first[unit + 1] - first[unit]
-    place = np.repeat(first[unit] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    pairs, counts = _counted(links[place], np.repeat(times, sizes))
-    text = ";".join(map(aligner.texts.__getitem__, numbers))
-    return Closed(True, int(n_a[unit] @ times), int(n_b[unit] @ times), int(groups[unit] @ times), text, pairs, counts)
+    if new := {*chain.from_iterable(stretches)} - aligner.keys():
+        aligner.learn([*new])
+    sizes = np.array([*map(len, stretches)])
+    unit = np.fromiter(map(aligner.__getitem__, chain.from_iterable(stretches)), np.int64, sizes.sum())
+    owner, ends = np.repeat(np.arange(len(stretches)), sizes), np.append(0, np.cumsum(sizes))
+
+    def totals(column: array) -> list[int]:
+        upto = np.append(0, np.cumsum(np.frombuffer(column, np.int64)[unit]))
+        return np.diff(upto[ends]).tolist()
+
+    if not len(unit):
+        return [Closed() for _ in stretches]
+    right, n_a, n_b, n_groups = (totals(c) for c in (aligner.right, aligner.a_count, aligner.b_count, aligner.group_count))
+    held, times = np.unique(owner << 32 | unit, return_counts=True)
+    owner, distinct = held >> 32, held & 0xFFFFFFFF
+    first = np.array(aligner.first)
+    links = first[distinct + 1] - first[distinct]
+    place = np.repeat(first[distinct] - (np.cumsum(links) - links), links) + np.arange(links.sum())
+    second = len(aligner.b_sizes)
+    span = len(aligner.a_sizes) * second
+    pairs, times = _counted(np.repeat(owner * span, links) + np.array(aligner.links)[place] if len(place) else place, np.repeat(times, links))
+    cuts = np.searchsorted(pairs, np.arange(len(stretches) + 1) * span)
+    pairs %= span
+    pairs = (pairs // second) << 32 | pairs % second
+    numbers, found = unit.tolist(), []
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if right[i] < sizes[i]:
+            found.append(Closed(right=False))
+        else:
+            text = "".join(map(aligner.texts.__getitem__, numbers[ends[i] : ends[i + 1]]))
+            found.append(Closed(True, n_a[i], n_b[i], n_groups[i], text, pairs[a:b], times[a:b]))
+    return found
 
 
 def add_up(parts: Iterable[Closed]) -> Closed:
@@ -165,7 +201,7 @@ def add_up(parts: Iterable[Closed]) -> Closed:
     if not all(p.right for p in parts):
         return Closed(right=False)
     pairs, times = _counted(np.concatenate([p.pairs for p in parts]), np.concatenate([p.times for p in parts])) if parts else (Closed().pairs, Closed().times)
-    text = ";".join(p.groups for p in parts if p.groups)
+    text = "".join(p.groups for p in parts)
     return Closed(True, sum(p.n_a for p in parts), sum(p.n_b for p in parts), sum(p.n_groups for p in parts), text, pairs, times)
 
 
@@ -191,7 +227,7 @@ def compose(fragments: Iterable[Fragment], aligner: Aligner, settings: AlignSett
         elif prefix is None and part.closed is not None:
             prefix = ""
         if found:
-            closed.append(close(found, aligner, settings))
+            closed += close([found], aligner, settings)
         if part.closed is not None:
             closed.append(part.closed)
             rest = part.suffix
@@ -200,7 +236,7 @@ def compose(fragments: Iterable[Fragment], aligner: Aligner, settings: AlignSett
 
 def whole(fragment: Fragment, aligner: Aligner, settings: AlignSettings) -> Closed:
     """A whole text's groups: its ends close the open parts."""
-    ends = [close(units(t), aligner, settings) if t else Closed() for t in (fragment.prefix, fragment.suffix)]
+    ends = close([units(fragment.prefix), units(fragment.suffix)], aligner, settings)
     return add_up([ends[0], *([fragment.closed] if fragment.closed else []), ends[1]])
 
 
@@ -216,7 +252,7 @@ def _closed_columns(rows: list[Closed | None]) -> list[pa.Array]:
 
 
 def align(docs: DataFrame, byte_file: str, piece_file: str, settings: AlignSettings = AlignSettings()) -> DataFrame:
-    """Per document its groups as text (``a1,a2|b1;a3|b2``), counts, and linked id pairs with their number of links.
+    """Per document its groups as text (``a1,a2|b1;a3|b2;``), counts, and linked id pairs with their number of links.
 
     The byte-level tokenizer of ``byte_file`` encodes a space and the text, the
     model of ``piece_file`` the text, to which it adds the space itself.
@@ -232,7 +268,9 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, settings: AlignSetti
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                found = [close(units(f" {t}"), aligner, settings) if t else Closed(right=False) for t in part.column("text").to_pylist()]
+                texts = part.column("text").to_pylist()
+                found = close([units(f" {t}") if t else [] for t in texts], aligner, settings)
+                found = [c if t else Closed(right=False) for c, t in zip(found, texts)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([number] * len(part), pa.int64()), *_closed_columns(found)], ["doc_id", "slice", *_CLOSED_NAMES])
                 held += sum(len(c.pairs) for c in found)
                 if held > settings.slice_pairs:
@@ -324,7 +362,7 @@ def align_report(docs: DataFrame, byte_file: str, piece_file: str, settings: Ali
     pair of their first id exceeds. Texts without tokens have zeros and an
     empty digest.
     """
-    digest = F.when(F.col("right"), F.sha2("groups", 256)).otherwise("")
+    digest = F.when(F.col("right"), F.sha2(F.rtrim("groups", F.lit(";")), 256)).otherwise("")
     found = align(docs, byte_file, piece_file, settings).select("doc_id", "slice", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "pairs", "times")
     found = stored(found, "aligned-texts")
     held, counted = pair_counts(found)

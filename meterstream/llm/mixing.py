@@ -35,7 +35,7 @@ class MixSettings:
     most_passes: int = 3
     block_words: int = 64
     shard_blocks: int = 1 << 16
-    group_rows: int = 20_000
+    group_rows: int = 5_000
     seed: int = 17
 
 
@@ -156,7 +156,7 @@ def mix_report(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFr
     """
     sizes = stored(word_counts(docs), "word-counts")
     sources = stored(source_targets(sizes, settings), "source-targets")
-    times = draws(sources, settings).groupBy("number", "block").agg(F.count(F.lit(1)).alias("times"))
+    times = draws(sources, settings).groupBy("number", "block").agg(F.count(F.lit(1)).alias("times")).hint("merge")  # grows with the texts
     drawn = pieces(sizes, sizes, sources, settings).join(times, ["number", "block"], "left")
     taken = F.sum(F.col("words") * F.coalesce("times", F.lit(0)))
     found = drawn.groupBy("number", "group", "row", "doc_id", "size").agg(taken.alias("taken"))
