@@ -10,8 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from meterstream.llm.shingles import word_hashes
+
 #: Distinct words in each of the two generations that a Python worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 #: Signs that are encoded on their own where they close a word after a letter or digit.
 _ENDINGS = ".,;:!?*%#$&"
@@ -33,25 +35,38 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {"": b""}
-        self.older: dict[str, bytes] = {}
+        self.forget()
         for whole, parts in [("a b\na", ("a", "b", "a")), ("Ab", ("ab",)), *((f"a{c}{c}", ("a", c + c)) for c in _ENDINGS)]:
-            if self._ids(whole) != b"".join(map(self._ids, parts)):
+            if self._encoded(whole) != [i for part in parts for i in self._encoded(part)]:
                 raise ValueError("this tokenizer keeps case or joins white space or punctuation to words; it cannot encode word by word")
         self.plain = all(self._ids(w) == self._plain_ids(w) for w in ("a", "the", "zebra", "é", "größe"))
 
+    def forget(self) -> None:
+        """Drop the remembered words, for a worker that goes on to other work."""
+        self.known, self.older = {"": self._ids("")}, {}
+
+    def _encoded(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self._encoded(text), "<u4").tobytes()
 
-    def _plain_ids(self, word: str) -> bytes:
+    def _pieces(self, word: str) -> list:
         """A word of lower-case Latin letters needs no normalising or cutting before a byte-level model."""
-        letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
+        return self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS))
+
+    def _plain_ids(self, word: str) -> bytes:
+        return b"".join([t.id.to_bytes(4, "little") for t in self._pieces(word)])
+
+    def _closed(self, stem: str) -> bool:
+        """Whether the stem still ends in a letter or digit once normalised; a mark would join the sign that follows."""
+        last = stem[-1:]
+        return last.isalnum() and (last.isascii() or self.tokenizer.normalizer.normalize_str(stem)[-1:].isalnum())
 
     def _learn(self, word: str) -> bytes:
         known = self.known
         stem = word.rstrip(_ENDINGS)
-        if not stem[-1:].isalnum():
+        if len(stem) < len(word) and not self._closed(stem):
             stem = word
         latin = max(stem) < "\u0250"  # composed letters only
         low = stem.lower() if latin else stem
@@ -69,36 +84,62 @@ class WordEncoder:
         known[word] = ids
         return ids
 
-    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-        """Where each text's words begin, each word's place among the distinct ones, and those words' ids."""
+    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str], list]:
+        """Where each text's words begin, each word's place among the distinct ones, those words, and what they encode to."""
         if len(self.known) > REMEMBERED:
-            self.older, self.known = self.known, {"": b""}
+            self.older, self.known = self.known, {"": self._ids("")}
         lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         words = lists.flatten().dictionary_encode()
-        known, learn = self.known.get, self._learn
-        found = [ids if (ids := known(w)) is not None else learn(w) for w in words.dictionary.to_pylist()]
+        known, learn, distinct = self.known.get, self._learn, words.dictionary.to_pylist()
+        found = [ids if (ids := known(w)) is not None else learn(w) for w in distinct]
         first = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
-        return first[:-1], words.indices.to_numpy(), np.fromiter(map(len, found), np.int64, len(found)) // 4, found
-
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of ids of each text; a null text has none."""
-        if not len(texts):
-            return np.empty(0, np.int64)
-        first, word, sizes, _ = self._words(texts)
-        return np.add.reduceat(sizes[word], first)
+        return first[:-1], words.indices.to_numpy(), distinct, found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids in order."""
         if not len(texts):
             return np.empty(0, np.int64), np.empty(0, np.int32)
-        first, word, sizes, found = self._words(texts)
+        first, word, _, found = self._words(texts)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts = np.cumsum(sizes) - sizes
         each = sizes[word]
         place = np.repeat(starts[word] - (np.cumsum(each) - each), each) + np.arange(each.sum())
         return np.add.reduceat(each, first), np.frombuffer(b"".join(found), "<i4")[place]
 
 
+class WordCounter(WordEncoder):
+    """Counts of ids in place of the ids, and the hashes of the words that n-grams are made of."""
+
+    def _ids(self, text: str) -> int:
+        return len(self._encoded(text))
+
+    def _plain_ids(self, word: str) -> int:
+        return len(self._pieces(word))
+
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each text's number of ids, and the hashes of its words as ``shingles.word_hashes`` gives them.
+
+        A null text has none. Both come from the distinct words of all texts.
+        """
+        if not len(texts):
+            return np.empty(0, np.int64), []
+        first, word, distinct, sizes = self._words(texts)
+        hashes, line = word_hashes("\n".join(distinct), by_line=True)
+        held = np.bincount(line, minlength=len(distinct))
+        starts = np.cumsum(held) - held
+        each = held[word]
+        upto = np.cumsum(each)
+        spread = hashes[np.repeat(starts[word] - (upto - each), each) + np.arange(each.sum())]
+        return np.add.reduceat(np.array(sizes)[word], first), np.split(spread, np.append(0, upto)[first[1:]])
+
+
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """This Python worker's encoder for the tokenizer at ``path``, kept from task to task."""
     return WordEncoder(path)
+
+
+@lru_cache(maxsize=1)
+def word_counter(path: str) -> WordCounter:
+    """This Python worker's counter for the tokenizer at ``path``, kept from task to task."""
+    return WordCounter(path)

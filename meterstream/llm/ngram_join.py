@@ -68,22 +68,21 @@ def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def signatures(docs: DataFrame, key: str, text: str, settings: JoinSettings) -> DataFrame:
-    """Per row: id, digest of the n-gram set (null without words), its size and its band values."""
+def signature_columns(sets: list[np.ndarray], settings: JoinSettings) -> list[pa.Array]:
+    """Per n-gram set its digest (null without words), its size and its band values."""
     bands, rows = choose_bands(settings.similarity, settings.recall, settings.max_hashes)
+    digests = [_digest(s) if len(s) else None for s in sets]
+    found = [band_hashes(s, bands, rows) if len(s) else None for s in sets]
+    return [pa.array(digests, pa.binary()), pa.array([*map(len, sets)], pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+
+
+def signatures(docs: DataFrame, key: str, text: str, settings: JoinSettings) -> DataFrame:
+    """Per row: id, digest, size and bands, as ``signature_columns`` gives them."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, sizes, found = [], [], []
-            for value in batch.column("text").to_pylist():
-                s = shingle_hashes(value, settings.words)
-                digests.append(_digest(s) if len(s) else None)
-                sizes.append(len(s))
-                found.append(band_hashes(s, bands, rows) if len(s) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-                ["id", "digest", "size", "bands"],
-            )
+            sets = [shingle_hashes(value, settings.words) for value in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *signature_columns(sets, settings)], ["id", "digest", "size", "bands"])
 
     rows_in = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     return rows_in.mapInArrow(sign, "id long, digest binary, size long, bands array<long>")
@@ -173,16 +172,19 @@ def _roots(links: np.ndarray) -> np.ndarray:
     return root
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", settings: JoinSettings = JoinSettings()) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", settings: JoinSettings = JoinSettings(), signed: DataFrame | None = None
+) -> DataFrame:
     """One row per document: its id, class_id and n_links.
 
     n_links counts the other documents whose n-gram sets are at least
     ``similarity`` alike, copies included. class_id is the smallest id among
     all documents reached over such links. A text without words has no links
     and is its own class. Ids should be unique: a repeated row counts as a
-    copy, and different texts under one id fall into one class.
+    copy, and different texts under one id fall into one class. ``signed``
+    holds the signatures where they are already stored.
     """
-    signed = stored(signatures(docs, key, text, settings), "signatures")
+    signed = stored(signatures(docs, key, text, settings), "signatures") if signed is None else signed
     sets = signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.max("size").alias("size"))
     sets = stored(sets, "distinct-sets")
 

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterstream.llm.encoding import word_encoder
-from meterstream.llm.ngram_join import near_duplicates
+from meterstream.llm.encoding import word_counter
+from meterstream.llm.ngram_join import JoinSettings, near_duplicates, signature_columns
+from meterstream.llm.shingles import runs
 from meterstream.llm.tables import stored
 
 
@@ -50,20 +51,26 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return placed
 
 
-def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id, source, n_tokens and a digest of the text as the cluster of its copies; null texts have no tokens."""
+def token_lengths(docs: DataFrame, tokenizer: str, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """doc_id, source, n_tokens, a digest of the text as the cluster of its copies, and the signature of its n-grams.
+
+    Null texts have no tokens. Tokens and n-grams come from one reading of each distinct word.
+    """
     cluster = F.when(F.col("text") != "", F.xxhash64("text"))
+    kept = ["doc_id", "source", "cluster"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        counter = word_counter(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.slice(at, 2000)
-                sizes = pa.array(encoder.count(part.column("text")), pa.int64())
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "source", "cluster")), sizes], ["doc_id", "source", "cluster", "n_tokens"])
+                sizes, words = counter.count(part.column("text"))
+                columns = signature_columns([runs(w, settings.words) for w in words], settings)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(sizes, pa.int64()), *columns], [*kept, "n_tokens", "digest", "size", "bands"])
+        counter.forget()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), cluster.alias("cluster"), "text")
-    return rows.mapInArrow(count, "doc_id long, source string, cluster long, n_tokens long")
+    return rows.mapInArrow(count, "doc_id long, source string, cluster long, n_tokens long, digest binary, size long, bands array<long>")
 
 
 def with_near_copies(lengths: DataFrame, classes: DataFrame) -> DataFrame:
@@ -109,4 +116,5 @@ def pack(lengths: DataFrame, capacity: int = 2048, group_size: int = 4096) -> Da
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """Pack whole documents by their token counts; near copies never share a sequence."""
     lengths = stored(token_lengths(docs, tokenizer), "text-lengths")
-    return pack(with_near_copies(lengths, near_duplicates(docs)), capacity)
+    signed = lengths.select(F.col("doc_id").alias("id"), "digest", "size", "bands")
+    return pack(with_near_copies(lengths, near_duplicates(docs, signed=signed)), capacity)
