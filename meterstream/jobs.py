@@ -21,7 +21,7 @@ from meterstream.functions.payloads import with_struct_fields
 from meterstream.operators import baselines
 from meterstream.operators import readings as RD
 from meterstream.operators import receipts as R
-from meterstream.operators import reports
+from meterstream.operators import reports, sequels
 from meterstream.operators import uploads as U
 from meterstream.operators import usage
 from meterstream.operators.dedupe import RECORD_COLUMNS, REQUEST_COLUMNS, one_per_key
@@ -36,7 +36,7 @@ from meterstream.sources.sinks import append_once, materialize, read_if_exists
 from meterstream.sources.tables import read_table, stream_location, table_stream
 from meterstream.streaming import alert_stream as AS
 from meterstream.streaming import jobs as SJ
-from meterstream.streaming import watches
+from meterstream.streaming import episodes, watches
 from meterstream.streaming.runner import AVAILABLE_NOW, run_to_end
 
 ALERT_COLUMNS = ("sequence",) + schemas.READING_FIELDS
@@ -168,6 +168,33 @@ def silent_meter_stream(spark: SparkSession, tables: str) -> DataFrame:
     return read_if_exists(spark, out, watches.SILENCES)
 
 
+def alert_episodes_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each meter's alerts as episodes with a start and an end, as a stream."""
+    run = run_folder(spark, "alert_episodes_stream")
+    out = os.path.join(run, "episodes")
+    run_to_end(episodes.alert_episodes(_streamed(spark, tables, "stream_records"), out, os.path.join(run, "checkpoint"), trigger=AVAILABLE_NOW))
+    return read_if_exists(spark, out, episodes.EPISODES)
+
+
+def unposted_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts whose device no post named within the hour, as a stream over both tables."""
+    run = run_folder(spark, "unposted_alerts_stream")
+    out, records, posts = os.path.join(run, "unposted"), _streamed(spark, tables, "stream_records"), _streamed(spark, tables, "alert_posts")
+    run_to_end(watches.unposted_alerts(records, posts, out, os.path.join(run, "checkpoint"), trigger=AVAILABLE_NOW))
+    return read_if_exists(spark, out, watches.UNPOSTED)
+
+
+def normal_before_alert(spark: SparkSession, tables: str) -> DataFrame:
+    """Each alert with the meter's last normal reading before it."""
+    keep = ("sequence", "arrival_time")
+    return sequels.normal_before(A.alert_rows(_records(spark, tables), keep=keep), RD.readings(_records(spark, tables), keep=keep))
+
+
+def meter_settings_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The periods in which each meter reported the same unit and location."""
+    return sequels.settings_periods(RD.readings(one_per_key(_records(spark, tables), "sequence", "sequence", "arrival_time", "data"), keep=("sequence", "arrival_time")))
+
+
 def typed_field_loss(spark: SparkSession, tables: str) -> DataFrame:
     """Per field, how many sent values the alert job's typed schema keeps and loses."""
     return RD.field_loss(_distinct_records(spark, tables))
@@ -250,6 +277,12 @@ def anomaly_rate_by_device_type(spark: SparkSession, tables: str) -> DataFrame:
     return reports.anomaly_rate(normalize_uploads(spark, tables))
 
 
+def upload_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Publishable uploads and their anomalies by tier, route and device type, with every subtotal."""
+    parsed = U.with_reason(U.parse_bodies(_distinct_uploads(spark, tables))).filter(F.col("reason").isNull())
+    return reports.upload_subtotals(parsed.select("tier", "route", *U.normalized_columns()))
+
+
 def anomaly_vs_alert_breakdown(spark: SparkSession, tables: str) -> DataFrame:
     """Normalised uploads counted by anomaly flag and by whether the alert job would alert."""
     classified = I.classify(_uploads(spark, tables), keep=("upload_id",)).filter(F.col("reason").isNull())

@@ -12,6 +12,9 @@ ANOMALY_HIGH = 1000.0
 # The alert job keeps readings strictly above this threshold.
 ALERT_THRESHOLD = 1000.0
 
+# An alert episode ends with a reading at or below this one.
+EPISODE_END = 900.0
+
 # Shards of the keyed stream.
 SHARD_COUNT = 4
 
