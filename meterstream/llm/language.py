@@ -149,16 +149,19 @@ def train(docs: DataFrame, text: str, language: str, key: str, settings: Languag
     """Fit a model on the rows of ``docs`` that have a text and a language.
 
     Per language at most ``per_language`` rows with the smallest hash of
-    ``key`` are fitted; a quarter of them calibrate instead. Without any
+    ``key`` are fitted; a quarter of them calibrate instead. Of rows that share
+    a key and a language one is fitted, that with the first text. Without any
     labelled row the model knows no language and predicts ``und``.
     """
     usable = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language")).where("text IS NOT NULL AND language IS NOT NULL")
     seen, total = document_frequencies(usable, "text", settings.buckets)
     idf = np.log((1 + total) / (1 + seen)) + 1
     order = F.xxhash64(F.lit("language sample"), F.col("key"))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(order, "key"))
-    keys = usable.select("key", "language").withColumn("rank", rank).where(F.col("rank") <= settings.per_language)
-    keys = F.broadcast(keys.select("key", "language", "rank"))  # per_language rows for each language
+    keys = usable.select("key", "language", order.alias("order"))
+    for part in (F.pmod("order", F.lit(64)), F.lit(0)):  # a part of each language first, then what is left of them
+        rank = F.row_number().over(Window.partitionBy("language", part).orderBy("order", "key"))
+        keys = keys.withColumn("rank", rank).where(F.col("rank") <= settings.per_language)
+    keys = F.broadcast(keys.groupBy("key", "language").agg(F.min("rank").alias("rank")))  # per_language rows for each language
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +172,7 @@ def train(docs: DataFrame, text: str, language: str, key: str, settings: Languag
                 ["language", "rank", "found", "counts"],
             )
 
-    sample = usable.join(keys, ["key", "language"]).select("language", "rank", "text")
+    sample = usable.join(keys, ["key", "language"]).groupBy("language", "rank").agg(F.min("text").alias("text"))
     table = sample.mapInArrow(featurise, "language string, rank int, found array<int>, counts array<int>").toArrow()
     table = table.sort_by([("rank", "ascending"), ("language", "ascending")])
     names = table.column("language").to_pylist()

@@ -162,7 +162,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, settings: TreeSetting
     """The ``k`` highest integer inner products of each query row with all other rows.
 
     ``vectors`` has vec_id and embedding; ``queries`` is a condition that picks
-    the query rows. Returns query_id, rank (from 1), vec_id and score; ties go
+    the query rows, where null picks none. Returns query_id, rank (from 1), vec_id and score; ties go
     to smaller ids, and fewer rows come back where there are fewer candidates.
     Vectors that are null or hold a null or non-finite component take no part;
     shorter vectors count as padded with zeros. Rows that share an id are never
@@ -170,7 +170,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, settings: TreeSetting
     counts once. Queries are searched in blocks, each against
     every tree.
     """
-    whole = vectors.where(queries.isNotNull()).select(F.col("vec_id").cast("long"), whole_numbers(F.col("embedding")).alias("vector"), queries.alias("is_query"))
+    whole = vectors.select(F.col("vec_id").cast("long"), whole_numbers(F.col("embedding")).alias("vector"), F.coalesce(queries, F.lit(False)).alias("is_query"))
     whole = whole.where("vector IS NOT NULL").groupBy("vec_id", "vector").agg(F.max("is_query").alias("is_query"))
     whole = stored(whole, "whole-vectors")
     sizes = whole.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"), F.count_if("is_query").alias("queries")).first()

@@ -9,7 +9,7 @@ body is the threshold that tells further content from clutter.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 from math import e, log
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|</?[a-zA-Z][^>]*(?:>|\Z)""",
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|</?[a-zA-Z][^>]*(?:>|\Z)""",
     re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -39,19 +39,19 @@ _CONTENT = {"article", "main"}
 #: Elements, and words in their class, id or role, that mark what is not the article.
 _CLUTTER = set("nav header footer aside form script style title textarea noscript iframe template svg button select dialog head menu".split())
 _CLUTTER_WORDS = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "disclaimer footer header menu nav navbar navigation newsletter notice notices popup promo related replies reply search share "
-    "sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment commentform commentlist comments complementary consent contentinfo cookie cookies "
+    "disclaimer disqus footer giscus header menu nav navbar navigation newsletter notice notices popup promo related replies reply respond search share "
+    "sidebar social sponsor sponsored subscribe utterances widget".split()
 )
 #: What a reader never sees as text of the page.
 _HIDDEN = set("head iframe noscript script select style svg template textarea title".split())
 #: Those of the words that name what others than the page's author wrote, however long it is.
 _FOREIGN_WORDS = set(
-    "ad ads advert adverts advertisement comment comments consent cookie cookies disclaimer newsletter notice notices popup replies reply "
-    "sponsor sponsored subscribe".split()
+    "ad ads advert adverts advertisement comment commentform commentlist comments consent cookie cookies disclaimer disqus giscus newsletter "
+    "notice notices popup replies reply respond sponsor sponsored subscribe utterances".split()
 )
 #: Those that also an article element can only bear when it is a reader's.
-_READER_WORDS = {"comment", "comments", "replies", "reply"}
+_READER_WORDS = set("comment commentform commentlist comments disqus giscus replies reply respond utterances".split())
 #: Words that make a class name a setting of the layout, as in ``with-sidebar`` or ``comments-open``.
 _LAYOUT_WORDS = set("closed enabled has no open with without".split())
 
@@ -77,6 +77,7 @@ class Page:
     def __init__(self, html: str):
         self.tag, self.parent, self.named = ["body"], [0], [frozenset()]
         self.stream: list[tuple[int, str | None]] = []
+        self.open: dict[str, list[int]] = {}  # where in the stack each tag's open elements lie
         stack, at = [0], 0
         while found := _MARKUP.search(html, at):
             if found.start() > at:
@@ -89,10 +90,7 @@ class Page:
             elif tag in ("br", "td", "th"):
                 self.stream.append((stack[-1], " "))
             if found[1]:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if self.tag[stack[depth]] == tag:
-                        del stack[depth:]
-                        break
+                self._end(stack, {tag}, ())
                 continue
             if tag in ("html", "body"):
                 continue
@@ -106,25 +104,30 @@ class Page:
             if tag in _RAW:
                 end = re.compile(f"</{tag}\\b", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)
-                stack.append(len(self.tag) - 1)
-            elif tag not in _EMPTY and not found[3].endswith("/"):
+            if tag in _RAW or tag not in _EMPTY and not found[3].endswith("/"):
+                self.open.setdefault(tag, []).append(len(stack))
                 stack.append(len(self.tag) - 1)
         if at < len(html):
             self.stream.append((stack[-1], html[at:]))
         self._mark_clutter()
 
-    def _end(self, stack: list[int], ended: set[str], stops: set[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if self.tag[stack[depth]] in ended:
-                del stack[depth:]
-                return
-            if self.tag[stack[depth]] in stops:
-                return
+    def _end(self, stack: list[int], ended: Iterable[str], stops: Iterable[str]) -> None:
+        """End the innermost open element of the ``ended`` tags with all in it, unless one of the ``stops`` lies in it."""
+        depth, stop = (max((self.open[t][-1] for t in tags if self.open.get(t)), default=0) for tags in (ended, stops))
+        if depth > stop:
+            for i in stack[depth:]:
+                self.open[self.tag[i]].pop()
+            del stack[depth:]
 
     def _mark_clutter(self) -> None:
         """Clutter is what its tag or a name marks so, unless it is or encloses the main content, and all that lies in clutter."""
         n = len(self.tag)
-        marked = [self.tag[i] in _CLUTTER or bool(self.named[i]) for i in range(n)]
+        in_article = [False] * n
+        for i in range(1, n):
+            in_article[i] = self.tag[i] == "article" or in_article[self.parent[i]]
+            if in_article[i]:
+                self.named[i] -= {"header"}  # an article's own header holds its headline
+        marked = [bool(self.named[i]) or self.tag[i] in _CLUTTER and not (self.tag[i] == "header" and in_article[i]) for i in range(n)]
         main = self._main_content(marked) if any(marked) else set()
         for i in range(n - 1, 0, -1):
             if i in main:

@@ -8,6 +8,7 @@ trigrams search every text. All work is done by DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,9 @@ RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 
+#: Characters of the blocks that a text is cut into before pieces are taken from it.
+BLOCK = 1024
+
 
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index over ``trigrams``: a row (trigram, doc_id) for each document that holds one, in any case."""
@@ -69,6 +73,20 @@ def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return held.select("doc_id", F.array_compact(F.array(*passed)).alias("kinds")).where(F.size("kinds") > 0)
 
 
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """All values up to each place put together by ``join``, in as many passes over the array as its length has binary digits.
+
+    Each pass joins what a place holds with what the one 1, 2, 4, ... places before holds.
+    """
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+
+    def double(held: Column, number: Column) -> Column:
+        back = F.pow(F.lit(2), number).cast("int")
+        return F.transform(held, lambda x, i: F.when(i >= back, join(x, F.get(held, i - back))).otherwise(x))
+
+    return F.aggregate(passes, values, double)
+
+
 def match_spans(text: Column, rule: Rule, order: int) -> Column:
     """All counting matches of ``rule`` as an array of (start, rank, kind, end), by start.
 
@@ -76,21 +94,16 @@ def match_spans(text: Column, rule: Rule, order: int) -> Column:
     their running sum gives the positions in characters.
     """
     between = F.transform(F.split(text, rule.regex, -1), F.length)
-    matches = F.regexp_extract_all(text, rule.regex, F.lit(0))
-    counted = F.regexp_extract_all(text, rule.regex, F.lit(rule.group))
-    sizes = F.zip_with(matches, counted, lambda m, c: F.struct(F.length(m).alias("whole"), F.length(c).alias("counted")))
-    steps = F.arrays_zip(between.alias("gap"), sizes.alias("size"))
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    matches = F.transform(F.regexp_extract_all(text, rule.regex, F.lit(0)), F.length)
+    counted = F.transform(F.regexp_extract_all(text, rule.regex, F.lit(rule.group)), F.length)
+    ends = running(F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda gap, whole: gap + whole), lambda a, b: a + b)
 
-    def step(done: Column, gap: Column) -> Column:
-        start = done["at"] + gap["gap"]
-        end = start + F.coalesce(gap["size"]["whole"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        more = F.when(gap["size"]["counted"] >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), more.alias("spans"))
+    def span(found: Column) -> Column:
+        return F.struct((found["end"] - found["whole"]).alias("start"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind"), found["end"].alias("end"))
 
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(F.regexp(text, rule.regex), found).otherwise(none)
+    found = F.filter(F.arrays_zip(ends.alias("end"), matches.alias("whole"), counted.alias("counted")), lambda f: f["counted"] >= rule.least)
+    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    return F.when(F.regexp(text, rule.regex), F.transform(found, span)).otherwise(none)
 
 
 def with_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -132,14 +145,23 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]  # kept apart, whatever their names
     found = with_spans(docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        text = F.when(span["start"] >= done["at"], F.concat(done["done"], before, F.lit(mark))).otherwise(done["done"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), text.alias("done"))
-
-    rest = F.aggregate("spans", start, step, lambda done: F.concat(done["done"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+    # Blocks of the text spare every piece a search from the text's beginning.
+    found = found.withColumn("blocks", F.when(F.size("spans") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))))
+    found = found.withColumn("covered", running(F.col("spans")["end"], F.greatest))
+
+    def piece(start: Column, end: Column) -> Column:
+        first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+        head = F.substring(F.get("blocks", first), start % BLOCK + 1, F.least(end - start, F.lit(BLOCK)))
+        middle = F.array_join(F.slice("blocks", first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+        tail = F.substring(F.coalesce(F.get("blocks", last), F.lit("")), F.lit(1), end % BLOCK)
+        return F.when(first == last, head).otherwise(F.concat(head, middle, tail))
+
+    def replaced(span: Column, i: Column) -> Column:
+        before = F.when(i == 0, F.lit(0)).otherwise(F.get("covered", i - 1))
+        return F.when(span["start"] >= before, F.concat(piece(before, span["start"]), F.lit(mark))).otherwise("")
+
+    covered = F.element_at("covered", -1)
+    rest = F.concat(F.array_join(F.transform("spans", replaced), ""), piece(covered, F.length("text")))
     changed = F.size("spans") > 0
     columns = {c: F.col("others")[c] for c in others} | {"doc_id": F.col("doc_id"), "text": F.col("clean")}
     if "n_chars" in others:
