@@ -67,7 +67,6 @@ def token_lengths(docs: DataFrame, tokenizer: str, settings: JoinSettings = Join
                 sizes, words = counter.count(part.column("text"))
                 columns = signature_columns([runs(w, settings.words) for w in words], settings)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(sizes, pa.int64()), *columns], [*kept, "n_tokens", "digest", "size", "bands"])
-        counter.forget()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), cluster.alias("cluster"), "text")
     return rows.mapInArrow(count, "doc_id long, source string, cluster long, n_tokens long, digest binary, size long, bands array<long>")

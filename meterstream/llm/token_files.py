@@ -60,7 +60,6 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, text:
                     ["doc_id", "part", "start_in_part", "n_tokens", "tokens"],
                 )
                 before += int(offsets[-1])
-        encoder.forget()
 
     rows.mapInArrow(encode, SCHEMA).write.options(**ORC_OPTIONS).orc(path)
 
