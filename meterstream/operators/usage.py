@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterstream import settings
 from meterstream.functions import json_text
-from meterstream.functions.times import device_time
+from meterstream.functions.times import stated_time
 from meterstream.operators import readings as RD
 from meterstream.operators.dedupe import one_per_key
 
@@ -22,7 +22,7 @@ def timed_readings(records: DataFrame) -> DataFrame:
     """One row per sequence: device_id, reading, arrival_time and the parsed device time."""
     distinct = one_per_key(records, "sequence", "sequence", "arrival_time", "data")
     typed = RD.readings_text_timestamp(distinct, keep=("sequence", "arrival_time"))
-    return typed.select("sequence", "arrival_time", "device_id", "reading", device_time(F.col("timestamp")).alias("device_time"))
+    return typed.select("sequence", "arrival_time", "device_id", "reading", stated_time(F.col("timestamp")).alias("device_time"))
 
 
 def lateness(timed: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
@@ -51,8 +51,9 @@ def daily_usage(timed: DataFrame) -> DataFrame:
     """Per device and UTC arrival day: readings and the count, sum, min and max of finite readings."""
     finite = F.col("reading").isNotNull() & ~F.isnan("reading") & (F.abs("reading") != float("inf"))
     value = F.when(finite, F.col("reading"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("arrival_time") / 86_400).cast("int"))  # whatever the session's time zone
     return (
-        timed.select("device_id", F.to_date("arrival_time").alias("day"), value.alias("value"))
+        timed.select("device_id", day.alias("day"), value.alias("value"))
         .groupBy("device_id", "day")
         .agg(
             F.count(F.lit(1)).alias("readings"),

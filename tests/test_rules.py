@@ -184,12 +184,12 @@ def test_warehouse_conform_rules(spark):
 
 
 def test_device_time_formats(spark):
-    from meterstream.functions.times import device_time
+    from meterstream.functions.times import stated_time
 
     texts = ["1772323660830", "1772323660", "1772323660.5", "2026-03-01T00:07:40Z", "2026-03-01T01:07:40+01:00", "n/a", None, "12"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(F.unix_micros(device_time(F.col("t")))).collect()]
-    assert got == [1772323660830000, 1772323660000000, 1772323660500000, 1772323660000000, 1772323660000000, None, None, None]
+    got = [r[0] for r in df.select(F.unix_micros(stated_time(F.col("t")))).collect()]
+    assert got == [1772323660830000, 1772323660000000, 1772323660500000, 1772323660000000, 1772323660000000, None, None, 12_000_000]
 
 
 upload_values = st.one_of(

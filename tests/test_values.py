@@ -9,8 +9,10 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from meterstream import jobs
+from meterstream.operators import usage
 from tests import brute
 
 SPECIAL = {"NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "+INF"}  # texts that the typed schema reads as alerting numbers
@@ -160,3 +162,14 @@ def test_relay_of_nothing_publishes_nothing(spark, tables, tmp_path):
     uploads = read_table(spark, tables, "meter_uploads")
     assert relay_ingest_job(uploads, out).count() > 0
     assert relay_ingest_job(uploads.filter("route = '/upload'"), out).count() == 0
+
+
+def test_usage_days_are_utc_in_any_session(spark):
+    late = spark.createDataFrame([("a", 1.0, 1767225600 - 60), ("a", 2.0, 1767225600)], "device_id string, reading double, at long")
+    timed = late.select("device_id", "reading", F.timestamp_seconds("at").alias("arrival_time"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert sorted(str(r.day) for r in usage.daily_usage(timed).collect()) == ["2025-12-31", "2026-01-01"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
