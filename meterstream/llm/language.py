@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterstream.llm.tables import small_batches
+
 UNDETERMINED = "und"
 
 
@@ -153,6 +155,7 @@ def train(docs: DataFrame, text: str, language: str, key: str, settings: Languag
     a key and a language one is fitted, that with the first text. Without any
     labelled row the model knows no language and predicts ``und``.
     """
+    small_batches(docs.sparkSession)
     usable = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language")).where("text IS NOT NULL AND language IS NOT NULL")
     seen, total = document_frequencies(usable, "text", settings.buckets)
     idf = np.log((1 + total) / (1 + seen)) + 1
