@@ -13,7 +13,7 @@ BATCH_ROWS = 2000
 
 def small_batches(spark: SparkSession) -> None:
     """Hand rows to Python in batches that fit the memory of an executor, also where texts are long."""
-    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+    if not 0 < int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= BATCH_ROWS:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
