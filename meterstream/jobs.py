@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterstream import schemas, settings
 from meterstream.functions import shard_of
 from meterstream.functions.payloads import with_struct_fields
-from meterstream.operators import baselines
+from meterstream.operators import baselines, curves, outages
 from meterstream.operators import readings as RD
 from meterstream.operators import receipts as R
 from meterstream.operators import reports, sequels
@@ -36,7 +36,7 @@ from meterstream.sources.sinks import append_once, materialize, read_if_exists
 from meterstream.sources.tables import read_table, stream_location, table_stream
 from meterstream.streaming import alert_stream as AS
 from meterstream.streaming import jobs as SJ
-from meterstream.streaming import episodes, watches
+from meterstream.streaming import episodes, meter_state, watches
 from meterstream.streaming.runner import AVAILABLE_NOW, run_to_end
 
 ALERT_COLUMNS = ("sequence",) + schemas.READING_FIELDS
@@ -168,6 +168,14 @@ def silent_meter_stream(spark: SparkSession, tables: str) -> DataFrame:
     return read_if_exists(spark, out, watches.SILENCES)
 
 
+def meter_state_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each meter's last known value of every field, kept up to date by a stream."""
+    run = run_folder(spark, "meter_state_stream")
+    out = os.path.join(run, "states")
+    run_to_end(meter_state.meter_state_table(_streamed(spark, tables, "stream_records"), out, os.path.join(run, "checkpoint"), trigger=AVAILABLE_NOW))
+    return meter_state.current_states(spark, out)
+
+
 def alert_episodes_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each meter's alerts as episodes with a start and an end, as a stream."""
     run = run_folder(spark, "alert_episodes_stream")
@@ -479,6 +487,18 @@ def device_daily_usage(spark: SparkSession, tables: str) -> DataFrame:
     return usage.daily_usage(usage.timed_readings(_records(spark, tables)))
 
 
+def hourly_usage_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The hourly consumption curve of every meter, with gaps filled; written as a table."""
+    path = os.path.join(run_folder(spark, "hourly_usage_job"), "hourly_usage")
+    curves.hourly_curve(usage.timed_readings(_records(spark, tables))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def common_outages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each silence of a meter with the number of other meters' silences at the same time."""
+    return outages.common_outages(outages.silences(_records(spark, tables)))
+
+
 def hourly_alert_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Alerts per device and one-hour arrival window."""
     return usage.hourly_alerts(A.alert_rows(_records(spark, tables), keep=("sequence", "arrival_time")))

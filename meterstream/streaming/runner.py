@@ -16,14 +16,15 @@ def start_batches(
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Run ``handler(batch, batch_id)`` per micro-batch in append mode.
+    """Run ``handler(batch, batch_id)`` per micro-batch, in append mode unless ``mode`` names another.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"availableNow": True}`` or ``{"processingTime": "10 seconds"}``);
     None keeps Spark's default trigger.
     """
-    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(handler)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     if name:
         writer = writer.queryName(name)
     if trigger:
