@@ -21,7 +21,7 @@ from meterstream.functions.payloads import with_struct_fields
 from meterstream.operators import baselines, curves, outages
 from meterstream.operators import readings as RD
 from meterstream.operators import receipts as R
-from meterstream.operators import reports, sequels
+from meterstream.operators import reports, rollups, sequels
 from meterstream.operators import uploads as U
 from meterstream.operators import usage
 from meterstream.operators.dedupe import RECORD_COLUMNS, REQUEST_COLUMNS, one_per_key
@@ -30,6 +30,7 @@ from meterstream.operators.warehouse import WAREHOUSE_COLUMNS
 from meterstream.plans import alerts as A
 from meterstream.plans import ingest as I
 from meterstream.plans import warehouse_load as W
+from meterstream.plans.warehouse_layout import lay_out
 from meterstream.session import run_folder
 from meterstream.sources import keyed_log
 from meterstream.sources.sinks import append_once, materialize, read_if_exists
@@ -474,6 +475,11 @@ def warehouse_repair_job(spark: SparkSession, tables: str) -> DataFrame:
     return W.repair_warehouse(read_table(spark, tables, "warehouse_readings"), _records(spark, tables), repaired)
 
 
+def warehouse_layout_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The warehouse rewritten so that one meter, one day, or both lie in few files."""
+    return lay_out(read_table(spark, tables, "warehouse_readings"), os.path.join(run_folder(spark, "warehouse_layout_job"), "warehouse"))
+
+
 # Consumption, lateness and load.
 
 
@@ -494,6 +500,13 @@ def hourly_usage_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def usage_rollup_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Active meters and typical and extreme readings by day, week and month, from stored daily summaries."""
+    path = os.path.join(run_folder(spark, "usage_rollup_job"), "daily_summaries")
+    rollups.store_days(_records(spark, tables), path)
+    return rollups.usage_rollup(spark, path)
+
+
 def common_outages(spark: SparkSession, tables: str) -> DataFrame:
     """Each silence of a meter with the number of other meters' silences at the same time."""
     return outages.common_outages(outages.silences(_records(spark, tables)))
