@@ -21,7 +21,7 @@ from meterstream.functions.payloads import with_struct_fields
 from meterstream.operators import baselines, curves, outages
 from meterstream.operators import readings as RD
 from meterstream.operators import receipts as R
-from meterstream.operators import reports, rollups, sequels
+from meterstream.operators import profiles, reports, rollups, sequels
 from meterstream.operators import uploads as U
 from meterstream.operators import usage
 from meterstream.operators.dedupe import RECORD_COLUMNS, REQUEST_COLUMNS, one_per_key
@@ -507,6 +507,11 @@ def usage_rollup_job(spark: SparkSession, tables: str) -> DataFrame:
     return rollups.usage_rollup(spark, path)
 
 
+def load_profile_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Meters grouped by the shape of their day."""
+    return profiles.load_groups(profiles.day_profiles(read_table(spark, tables, "warehouse_readings")))
+
+
 def common_outages(spark: SparkSession, tables: str) -> DataFrame:
     """Each silence of a meter with the number of other meters' silences at the same time."""
     return outages.common_outages(outages.silences(_records(spark, tables)))
